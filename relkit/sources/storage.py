@@ -43,8 +43,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/relkit/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def session_tag(spark: SparkSession) -> str:
+    """A tag fixed for the life of one session, naming its folders."""
+    tag = spark.conf.get("relkit.session.tag", None)
+    if not tag:
+        tag = uuid.uuid4().hex[:12]
+        spark.conf.set("relkit.session.tag", tag)
+    return tag
+
+
 def ensure_database(spark: SparkSession, name: str) -> str:
-    """Create catalog database ``name`` with its files under the work root."""
-    location = f"{work_root(spark)}/relkit/warehouse/{name}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    """Create catalog database ``name`` (if the catalog lacks it) with its files in
+    a folder of this session under the work root, so tables of a session-scoped
+    catalog never collide with files an earlier session left."""
+    if not spark.catalog.databaseExists(name):
+        location = f"{work_root(spark)}/relkit/warehouse/{session_tag(spark)}/{name}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
