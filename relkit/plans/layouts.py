@@ -84,12 +84,10 @@ FROM visit v JOIN patient p ON v.patient_id = p.patient_id GROUP BY 1
 
 
 def layout_reset(spark: SparkSession, base: str) -> DataFrame:
-    """Rewrite the laid-out city, visit and patient tables as plain tables (laying
-    them out first when this session has not) and report their row counts."""
-    if not spark.catalog.tableExists(f"{LAYOUT_DB}.city"):
-        lay_out_city(spark, base)
-    if not spark.catalog.tableExists(f"{LAYOUT_DB}.visit"):
-        lay_out_by_patient(spark, base)
+    """Lay out the city, visit and patient tables of ``base`` as the layout jobs do,
+    then rewrite each as a plain table and report its row count."""
+    lay_out_city(spark, base)
+    lay_out_by_patient(spark, base)
     counts = []
     for name in ("city", "visit", "patient"):
         table = f"{LAYOUT_DB}.{name}"
