@@ -32,12 +32,14 @@ FROM books GROUP BY 1
 
 def book_isbn_unique_check(spark: SparkSession, base: str) -> DataFrame:
     """ISBNs held by more than one book; nulls may repeat and are never reported.
-    The id list of a repeated ISBN is as long as its repeats, never the table."""
-    b = Tables(spark, base).books.where(F.col("isbn").isNotNull())
+    Repeated ISBNs are found by a partial count first, so id lists are built only
+    for them, each as long as that ISBN's repeats."""
+    b = Tables(spark, base).books.where(F.col("isbn").isNotNull()).select("isbn", "id")
+    repeated = b.groupBy("isbn").agg(F.count(F.lit(1)).alias("book_count")).where(F.col("book_count") > 1)
     return (
-        b.groupBy("isbn")
+        b.join(repeated.select("isbn"), "isbn", "left_semi")
+        .groupBy("isbn")
         .agg(F.count(F.lit(1)).alias("book_count"), F.sort_array(F.collect_list("id")).alias("book_ids"))
-        .where(F.col("book_count") > 1)
     )
 
 
