@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relkit.llm.fingerprints import add_fingerprint, likeness, with_next
 from relkit.llm.language import identify_languages
 from relkit.llm.mixing import mix_sources
+from relkit.llm.packing import pack_documents
 from relkit.llm.personal_data import BASE_KINDS, find_personal_data
 from relkit.llm.url_filter import judge_urls
 from relkit.llm.vector_search import top_inner_products
@@ -58,3 +62,33 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
     out = identify_languages(docs, ~held_out)
     return out.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose last quarter is another text.
+
+    The quarter comes from the start of the next document. ``near_edited`` and
+    ``near_next`` tell how alike the fingerprints of a changed copy and of two unrelated
+    neighbours are."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = with_next(add_fingerprint(docs, "text", "marks"), "doc_id", ["text", "marks"])
+    n = F.length("text")
+    quarter = F.floor(n / 4).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), n - quarter), F.substr("next_text", F.lit(1), quarter))
+    docs = add_fingerprint(docs.withColumn("edited", edited), "edited", "edited_marks")
+    printed = lambda marks: F.array_join(F.transform(marks, lambda m: F.concat_ws(":", F.lower(F.hex(m["hash"])), m["position"].cast("string"))), " ")
+    return docs.select(
+        "doc_id",
+        n.cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        printed("marks").alias("fingerprint"),
+        printed("edited_marks").alias("edited_fingerprint"),
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+    )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens packed into training sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read_table(spark, base_dir, "documents"), tokenizer)
