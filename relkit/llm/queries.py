@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.llm.fingerprints import add_fingerprint, likeness, with_next
+from relkit.llm.joins import join_narrow
 from relkit.llm.language import identify_languages
 from relkit.llm.mixing import mix_sources
 from relkit.llm.packing import pack_documents
+from relkit.llm.perplexity import judge_quality
 from relkit.llm.personal_data import BASE_KINDS, find_personal_data
 from relkit.llm.url_filter import judge_urls
 from relkit.llm.vector_search import top_inner_products
@@ -92,3 +94,14 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read_table(spark, base_dir, "documents"), tokenizer)
+
+
+def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mark the documents that people have labelled good and not toxic as ``trusted``."""
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    return join_narrow(docs.drop("trusted"), good, "doc_id", "left")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it stays."""
+    return judge_quality(with_trust(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")))
