@@ -14,6 +14,7 @@ from relkit.llm.mixing import mix_sources
 from relkit.llm.packing import pack_documents
 from relkit.llm.perplexity import judge_quality
 from relkit.llm.personal_data import BASE_KINDS, find_personal_data
+from relkit.llm.similarity import link_similar
 from relkit.llm.url_filter import judge_urls
 from relkit.llm.vector_search import top_inner_products
 from relkit.sources.tables import read_table
@@ -105,3 +106,8 @@ def with_trust(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it stays."""
     return judge_quality(with_trust(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85% of their four-word shingles."""
+    return link_similar(read_table(spark, base_dir, "documents"), gram=4, percent=85)
