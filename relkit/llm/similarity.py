@@ -186,9 +186,13 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     once = (F.col("r.component") == F.col("r.usual")) | (F.col("l.id") < F.col("r.id"))
     apart = F.col("l.component") != F.col("r.component")
     fits = may_link(F.col("l.reach"), F.col("l.size"), F.col("r.reach"), F.col("r.size"))
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & once & fits)
+    # Of the shared shingles that are needed, each has at most need - 1 shared ones before it.
+    need = F.least("l.matches", "r.matches")
+    after = [F.col(f"{side}.size") - F.col(f"{side}.place") + need - 1 for side in "lr"]
+    early = may_link(after[0], F.col("l.size"), after[1], F.col("r.size"))
+    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & once & fits & early)
     rest = rest.groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).agg(
-        F.count("*").alias("common"), F.first(F.least("l.matches", "r.matches")).alias("need")
+        F.count("*").alias("common"), F.first(need).alias("need")
     )
     more = _linked(rest.where("common >= need").select("a", "b"), docs, key, gram, percent)
     joined = components(links.unionByName(more).checkpoint())
