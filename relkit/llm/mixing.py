@@ -80,3 +80,14 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", size: Column | None = None
     kept = F.filter(uses, lambda u: (u["taken"] > 0) | (u["use"] == 0))
     out = placed.select(*[c for c in placed.columns if c not in ("_before", "_slope")], F.inline(kept))
     return out.repartitionByRange(F.col("position"), F.col(key)).sortWithinPartitions("position", key)
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents as training reads them: in order of position, repeated as often as used.
+
+    Columns stay as they are. A document that is taken in part keeps its first words only."""
+    mix = mix_sources(docs, key).where("taken > 0")
+    gap, word = r"[\\x20\\x09-\\x0D]", r"[^\\x20\\x09-\\x0D]"
+    first_words = F.expr(f"regexp_extract(text, concat('^{gap}*+(?:{word}++{gap}*+){{', taken, '}}+'), 0)")
+    text = F.when(F.col("taken") < F.col("size"), first_words).otherwise(F.col("text"))
+    return mix.withColumn("text", text).select(*docs.columns)

@@ -14,6 +14,7 @@ from relkit.llm.mixing import mix_sources
 from relkit.llm.packing import pack_documents
 from relkit.llm.perplexity import judge_quality
 from relkit.llm.personal_data import BASE_KINDS, find_personal_data
+from relkit.llm.repeats import remove_repeats
 from relkit.llm.similarity import link_similar
 from relkit.llm.url_filter import judge_urls
 from relkit.llm.vector_search import top_inner_products
@@ -111,3 +112,16 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents linked by sharing 85% of their four-word shingles."""
     return link_similar(read_table(spark, base_dir, "documents"), gram=4, percent=85)
+
+
+def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    cut = remove_repeats(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
