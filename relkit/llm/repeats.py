@@ -22,7 +22,7 @@ from relkit.llm.joins import join_narrow
 LENGTH = 50
 GRAM = 16  # bytes of the n-gram that leads a window
 BUCKET_BYTES = 32 << 20
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 19  # the search is fastest while its arrays fit a core's cache
 
 _U = np.uint64
 _PACKED = "part long, docs binary, starts binary, sizes binary, data binary"
@@ -73,7 +73,7 @@ def equal_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     key = (key.astype(_U) & ~_U(255)) | np.minimum(np.arange(n, 0, -1), 7).astype(_U)
     reach = 7
     while True:  # sort by twice as many bytes each time
-        suffixes = np.argsort(key, kind="stable")
+        suffixes = np.argsort(key)
         ordered = key[suffixes]
         rank = np.empty(n, dtype=_U)
         rank[suffixes] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])]).astype(_U) + _U(1)
@@ -114,6 +114,18 @@ def _unpack(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
 
 
+def _later_copies(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which pieces an earlier document has as a whole; the rest must still be searched."""
+    order = np.lexsort((doc, content))
+    content, doc = content[order], doc[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = content[1:] != content[:-1]
+    earliest = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0)) if len(order) else order
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = doc != doc[earliest]
+    return later
+
+
 def _shared_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """The window runs whose leader another document has too: ``id`` and ``start``."""
 
@@ -176,13 +188,7 @@ def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> Data
             if not found:
                 continue
             content, leader, doc, start, size, piece = (np.concatenate(x) for x in zip(*found))
-            # Of equal pieces here only the earliest document's can be new; the others are covered.
-            order = np.lexsort((doc, content))
-            again = np.zeros(len(order), dtype=bool)
-            again[1:] = content[order][1:] == content[order][:-1]
-            earliest = np.maximum.accumulate(np.where(again, 0, np.arange(len(order)))) if len(order) else order
-            covered = np.zeros(len(order), dtype=bool)
-            covered[order] = again & (doc[order] != doc[order][earliest])
+            covered = _later_copies(content, doc)
             part = (leader % _U(shards)).astype(np.int64)
             part[covered] = -1 - np.arange(covered.sum()) % shards
             yield _pack(part, doc, start, size, [b"" if c else p for c, p in zip(covered, piece)])
@@ -193,6 +199,10 @@ def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> Data
             return pa.table({"id": doc, "start": start, "end": start + size})
         data = _unpack(table, "data", np.uint8)
         ends = np.cumsum(size)
+        later = _later_copies(run_hashes(data, ends - size, ends), doc)
+        settled = {"id": doc[later], "start": start[later], "end": (start + size)[later]}
+        data, doc, start, size = data[np.repeat(~later, size)], doc[~later], start[~later], size[~later]
+        ends = np.cumsum(size)
         suffixes, firsts = equal_windows(data, length)
         owner = np.repeat(np.arange(len(size)), size)
         whole = np.arange(len(data)) + length <= ends[owner]  # else the window runs into the next piece
@@ -203,7 +213,8 @@ def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> Data
         opens = np.flatnonzero(covered[:-1] & ~np.concatenate([[False], covered[:-2]]))
         closes = np.flatnonzero(covered[:-1] & ~covered[1:])
         shift = (start - (ends - size))[owner[opens]]
-        return pa.table({"id": doc[owner[opens]], "start": opens + shift, "end": closes + length + shift})
+        found = {"id": doc[owner[opens]], "start": opens + shift, "end": closes + length + shift}
+        return pa.table({name: np.concatenate([settled[name], found[name]]) for name in found})
 
     marked = join_narrow(docs, runs.groupBy("id").agg(F.collect_list("start").alias("runs")), "id", "inner")
     return marked.select("id", "text", "runs").mapInArrow(cut, _PACKED).groupBy("part").applyInArrow(search, "id long, start long, end long")
