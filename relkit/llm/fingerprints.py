@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 5
-WINDOW = 16
+WINDOW = 16  # a power of two
 # Shorter texts are fingerprinted by character and more densely, as a few words say too little.
 CHARACTER_TEXT = 400
 CHARACTER_WINDOW = 2
@@ -29,13 +29,6 @@ def _hashes(tokens: Column) -> Column:
     return F.when(F.size(tokens) > 0, F.transform(F.sequence(F.lit(0), last), packed)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _least(hashes: Column, window: Column) -> Column:
-    """The smallest entry of every window, each once, in order of place."""
-    last = F.greatest(F.size(hashes) - window, F.lit(0))
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.array_min(F.slice(hashes, i + 1, window)))
-    return F.when(F.size(hashes) > 0, F.array_distinct(windows)).otherwise(hashes)
-
-
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the winnowed hashes of a text as an array of (hash, position).
 
@@ -45,9 +38,15 @@ def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     by_word = F.length(whole) > CHARACTER_TEXT
     tokens = F.when(by_word, F.split(whole, r"\s+")).otherwise(F.split(whole, ""))
     df = df.withColumn("_tokens", F.filter(tokens, lambda t: t != ""))
-    df = df.withColumn("_hashes", _hashes(F.col("_tokens"))).withColumn(
-        "_least", _least(F.col("_hashes"), F.when(by_word, WINDOW).otherwise(CHARACTER_WINDOW))
-    )
+    df = df.withColumn("_hashes", _hashes(F.col("_tokens")))
+    # Each pass doubles the window whose smallest hash an entry holds.
+    least, reach = F.col("_hashes"), 1
+    while reach < WINDOW:
+        wider = F.transform(least, lambda x, i: F.least(x, F.get(least, i + reach)))
+        df = df.withColumn("_hashes", wider if reach < CHARACTER_WINDOW else F.when(by_word, wider).otherwise(least))
+        reach *= 2
+    windows = F.size("_tokens") - GRAM + 1 - F.when(by_word, WINDOW).otherwise(CHARACTER_WINDOW) + 1
+    df = df.withColumn("_least", F.array_distinct(F.slice("_hashes", F.lit(1), F.greatest(windows, F.lit(1)))))
     unpacked = lambda x: F.struct(
         F.shiftright(x, 31).alias("hash"), (F.lit(_PLACES) - x.bitwiseAND(F.lit(_PLACES))).cast("int").alias("position")
     )
@@ -63,7 +62,7 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / total)
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str], partitions: int = 64) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], partitions: int = 256) -> DataFrame:
     """Add ``next_<column>`` from the row that follows by ``key``; the first follows the last.
 
     Keys are cut into ranges at existing keys. The first row of a range is also given to
