@@ -59,7 +59,7 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", size: Column | None = None
     reruns agree; rows that are repeated count one by one.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long") if size is None else size
-    sized = docs.withColumn("size", size)
+    sized = docs.withColumn("size", size).drop("source_size", "target", "use", "taken", "position")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = source_targets(sources.withColumn("weight", turn % 3 + 1))
@@ -86,8 +86,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents as training reads them: in order of position, repeated as often as used.
 
     Columns stay as they are. A document that is taken in part keeps its first words only."""
-    mix = mix_sources(docs, key).where("taken > 0")
+    mix = mix_sources(docs.select(key, "source", "text", F.struct("*").alias("_row")), key).where("taken > 0")
     gap, word = r"[\\x20\\x09-\\x0D]", r"[^\\x20\\x09-\\x0D]"
     first_words = F.expr(f"regexp_extract(text, concat('^{gap}*+(?:{word}++{gap}*+){{', taken, '}}+'), 0)")
     text = F.when(F.col("taken") < F.col("size"), first_words).otherwise(F.col("text"))
-    return mix.withColumn("text", text).select(*docs.columns)
+    return mix.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])

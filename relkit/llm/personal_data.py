@@ -115,7 +115,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     spans. Repeated rows each keep their own.
     """
     text = F.col("_text")
-    out = docs.withColumn("_text", F.coalesce(F.col(text_column), F.lit("")))
+    docs = docs.drop("pii_spans")
+    out = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text_column), F.lit("")).alias("_text"))
     found = lambda kind: F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
     none = F.array().cast("array<string>")
     out = out.withColumns(
@@ -130,7 +131,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         gaps = F.when(F.size(matches) > 0, F.split(text, PATTERNS[kind], -1)).otherwise(none)
         out = out.withColumn(f"_gaps_{kind}", gaps).withColumn(f"_{kind}", spans)
     spans = F.concat(*[F.col(f"_{k}") for k in PATTERNS])
-    return out.withColumn("pii_spans", spans).drop("_text", *[f"_{k}" for k in PATTERNS], *[f"_gaps_{k}" for k in PATTERNS])
+    return out.select(*[F.col("_row")[c].alias(c) for c in docs.columns], spans.alias("pii_spans"))
 
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:

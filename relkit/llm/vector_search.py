@@ -138,9 +138,11 @@ def top_inner_products(embeddings: DataFrame, is_query: Column, k: int = 5, scal
     no_floor = F.lit(None).cast("long")
     found = searched(rows.where("shard = 0"), queries.withColumns({"shard": F.lit(0), "floor": no_floor}))
     if shards > 1:
+        found = found.checkpoint()
         # With fewer than k hits so far there is no kth score to share.
         floors = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
         later = queries.join(floors, "query_id", "left").withColumn("shard", every(1, shards))
+        later = later.toDF(*later.columns)
         found = found.unionByName(searched(rows.where("shard > 0"), later))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
