@@ -55,12 +55,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), ends
 
 
-def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def chunks(
+    column: pa.Array, limit: int = CHUNK_BYTES, most_texts: int = 1 << 20
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, offsets from 0) for runs of whole texts."""
     data, ends = utf8(column)
     first = 0
     while first < len(ends) - 1:
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, side="right")) - 1)
+        last = min(last, first + most_texts)
         yield first, data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last
 

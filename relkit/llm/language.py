@@ -27,7 +27,7 @@ def ngram_features(column: pa.Array) -> Iterator[np.ndarray]:
     """Unit vectors of hashed byte trigram and bigram counts, in blocks of whole texts.
 
     ASCII letters are lower-cased, other ASCII characters count as spaces."""
-    for _, data, ends in chunks(column):
+    for _, data, ends in chunks(column, most_texts=512):
         data = _LETTERS[data].astype(np.uint32)
         n = len(ends) - 1
         counts = np.zeros(n * FEATURES)
