@@ -1,8 +1,8 @@
 """Upper-tail probabilities of the F, Student t and chi-square distributions.
 
 Test statistics are aggregated on Spark; turning one statistic into a p-value is a
-scalar computation, done here with the regularized incomplete beta and gamma
-functions (continued fractions and series as in Numerical Recipes, ch. 6).
+scalar computation, done here from the power series of the incomplete beta function
+and the finite sum for the chi-square tail.
 """
 
 from __future__ import annotations
@@ -14,77 +14,26 @@ from relkit.functions.shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    front = math.exp(
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    """Regularized incomplete beta I_x(a, b), from its power series in x.
 
+    Above the mean of the distribution the series runs slowly, so the other tail is taken."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > a / (a + b):
+        return 1.0 - _beta_series(b, a, 1.0 - x)
+    return _beta_series(a, b, x)
 
-def gammainc_upper(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x)."""
-    if x <= 0.0:
-        return 1.0
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 3e-16:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = b + an / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 3e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+
+def _beta_series(a: float, b: float, x: float) -> float:
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    term = math.exp(a * math.log(x) + b * math.log1p(-x) - log_beta) / a
+    total, n = 0.0, 0
+    while term > total * 1e-17:
+        total += term
+        term *= x * (a + b + n) / (a + 1 + n)
+        n += 1
+    return total
 
 
 def f_sf(f: float | None, d1: float | None, d2: float | None) -> float | None:
@@ -107,4 +56,10 @@ def chi2_sf(x: float | None, dof: float | None) -> float | None:
     """P(X > x) for the chi-square distribution with ``dof`` degrees of freedom."""
     if x is None or dof is None or dof <= 0 or math.isnan(x):
         return None
-    return gammainc_upper(dof / 2.0, x / 2.0)
+    # Whole degrees of freedom: two more add one term to the tail of 1 or 2.
+    half, dof = max(x, 0.0) / 2.0, round(dof)
+    tail, shape = (math.erfc(math.sqrt(half)), 0.5) if dof % 2 else (math.exp(-half), 1.0)
+    while half > 0 and shape < dof / 2.0:
+        tail += math.exp(shape * math.log(half) - half - math.lgamma(shape + 1.0))
+        shape += 1.0
+    return min(tail, 1.0)

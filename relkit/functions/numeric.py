@@ -21,11 +21,15 @@ def exact_mean(col: Column | str, widen_to: str | None = "decimal(20,0)") -> Col
     return F.try_divide(F.sum(c), F.count(c))
 
 
-def exact_avg(
-    col: Column | str, scale: int, precision: int, widen_to: str | None = "decimal(20,0)"
-) -> Column:
-    """Mean as ``decimal(precision, scale)``, rounded half away from zero."""
-    return F.round(exact_mean(col, widen_to), scale).cast(f"decimal({precision},{scale})")
+def exact_avg(col: Column | str, scale: int, precision: int) -> Column:
+    """Mean as ``decimal(precision, scale)``, rounded once, half away from zero:
+    the sum in units of the last place is divided in integer arithmetic. Values have
+    at most ``scale`` decimal places."""
+    c = F.col(col) if isinstance(col, str) else col
+    total = F.sum((c.cast(f"decimal(20,{scale})") * 10**scale).cast("decimal(26,0)"))
+    count = F.count(c)
+    units = F.call_function("div", F.abs(total) * 2 + count, F.nullif(count, F.lit(0)) * 2) * F.signum(total).cast("bigint")
+    return (units.cast("decimal(20,0)") / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
 
 
 def rounded_int_mean(total: Column, count: Column) -> Column:

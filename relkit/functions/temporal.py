@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Output shape of formatted record times: month abbreviation, day, weekday, 12-hour clock.
-RECORD_LABEL_FORMAT = "MMM-dd (EEE) hh:mm:ss a"
 
 
 def day_start(date_col: Column) -> Column:

@@ -20,7 +20,7 @@ def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     """Replace ``table`` with ``df`` bucketed (and sorted) on ``keys``."""
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    writer = df.write.format("parquet").mode("overwrite").bucketBy(buckets, *keys)
+    writer = df.repartition(buckets, *keys).write.format("parquet").mode("overwrite").bucketBy(buckets, *keys)
     if sort:
         writer = writer.sortBy(*keys)
     writer.saveAsTable(table)
@@ -40,7 +40,8 @@ def write_plain(df: DataFrame, table: str) -> DataFrame:
     spark = df.sparkSession
     staging = table.rstrip("`") + "__plain`" if table.endswith("`") else table + "__plain"
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    df.write.format("parquet").mode("overwrite").saveAsTable(staging)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(files).write.format("parquet").mode("overwrite").saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
     return spark.table(table)

@@ -14,16 +14,16 @@ from relkit.sources.tables import Tables
 def publisher_book_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per trimmed publisher: books, exact mean price and first and last publication."""
     b = Tables(spark, base).books
-    return b.groupBy(F.trim("publisher").alias("publisher")).agg(
+    return b.groupBy(F.regexp_replace("publisher", r"^\s+|\s+$", "").alias("publisher")).agg(
         F.count(F.lit(1)).alias("book_count"),
-        exact_avg("price", 4, 11, None).alias("avg_price"),
+        exact_avg("price", 4, 11).alias("avg_price"),
         F.min("published_date").alias("first_published"),
         F.max("published_date").alias("last_published"),
     )
 
 
 PUBLISHER_BOOK_STATS_SQL = """
-SELECT trim(publisher, ' ') AS publisher, count(*) AS book_count,
+SELECT regexp_replace(publisher, '^\\s+|\\s+$', '', 'g') AS publisher, count(*) AS book_count,
   round(sum(price)::DECIMAL(38,10) / count(price), 4)::DECIMAL(11,4) AS avg_price,
   min(published_date) AS first_published, max(published_date) AS last_published
 FROM books GROUP BY 1

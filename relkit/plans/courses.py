@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relkit.operators.ordering import rank_by
+from relkit.functions.text import fold_case_accents
 from relkit.sources.storage import ensure_database
 from relkit.sources.tables import Tables
 
@@ -256,3 +257,19 @@ def students_rename_table(spark: SparkSession, base: str, database: str = "cours
 
 
 STUDENTS_RENAME_TABLE_SQL = "SELECT id, username, name FROM students"
+
+
+def username_collisions(students: DataFrame) -> DataFrame:
+    """Students whose usernames differ at most in case and accents, with the shared key."""
+    keyed = students.select(
+        F.col("id").alias("student_id"), "username", fold_case_accents(F.col("username")).alias("username_key")
+    )
+    shared = keyed.groupBy("username_key").agg(F.count(F.lit(1)).alias("students_sharing"))
+    return keyed.join(shared.where("students_sharing > 1"), "username_key").select(
+        "student_id", "username", "username_key", "students_sharing"
+    )
+
+
+def student_username_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Usernames that would clash in a catalogue that ignores case and accents."""
+    return username_collisions(Tables(spark, base).students)

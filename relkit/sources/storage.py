@@ -7,6 +7,7 @@ no such setting (a laptop or a test) is a private folder created and set, once.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,6 +32,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         if sc is None:
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("on a cluster, set spark.checkpoint.dir to a folder all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="relkit-"))
         return sc.getCheckpointDir().rstrip("/")
     if sc is not None and not sc.getCheckpointDir():

@@ -8,6 +8,7 @@ micro-batch replayed after a failure writes nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,16 +30,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def _ingest_batch(table: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.where(F.col("visit_id").isNull()).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "append"
-        ).parquet(quarantine)
+        # A replayed batch writes the same folder again.
+        batch.where(F.col("visit_id").isNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         first = F.min(F.struct("recorded_at", "patient_id", "doctor_id", "visit_date"))
         fresh = (
             batch.where(F.col("visit_id").isNotNull())
@@ -75,9 +77,10 @@ def _quarantine_batch(quarantine: str, passed: str):
         reason = F.when(recorded_late(F.col("recorded_at"), F.col("visit_date")), F.lit("late")).when(
             recorded_early(F.col("recorded_at"), F.col("visit_date")), F.lit("early")
         )
-        tagged = batch.withColumn("reason", reason).withColumn("batch_id", F.lit(batch_id))
-        tagged.where(F.col("reason").isNotNull()).write.mode("append").partitionBy("batch_id").parquet(quarantine)
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("append").partitionBy("batch_id").parquet(passed)
+        tagged = batch.withColumn("reason", reason)
+        folder = f"batch_id={batch_id}"
+        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/{folder}")
+        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{passed}/{folder}")
 
     return write
 
@@ -86,10 +89,8 @@ def start_late_row_quarantine(
     spark: SparkSession, source: str, quarantine: str, passed: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Divert rows recorded more than a week after their visit day, or before it,
-    into ``quarantine`` with a reason; pass every other row on unchanged. Output
-    folders are partitioned by batch id, so a replayed batch overwrites itself
-    instead of adding rows (dynamic partition overwrite is used by readers that
-    reconcile; ``quarantined_visits`` collapses copies)."""
+    into ``quarantine`` with a reason; pass every other row on unchanged. Each batch
+    has a folder of its own, so a replayed batch overwrites itself."""
     writer = (
         read_visit_stream(spark, source)
         .writeStream.foreachBatch(_quarantine_batch(quarantine, passed))

@@ -201,3 +201,52 @@ def test_pairs_in_brute_force_cooccurrence(spark):
                 if score > 0:
                     want[(s, c)] = score
     assert got == want
+
+
+def test_usernames_collide_over_case_and_accents(spark):
+    from relkit.plans.courses import username_collisions
+
+    rows = [(1, "Ana"), (2, "ána"), (3, "ana "), (4, "bob"), (5, "Ana")]
+    got = {tuple(r) for r in username_collisions(spark.createDataFrame(rows, "id long, username string")).collect()}
+    assert got == {(1, "Ana", "ana", 3), (2, "ána", "ana", 3), (5, "Ana", "ana", 3)}
+
+
+def test_mean_is_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from relkit.functions.numeric import exact_avg
+
+    # The mean is 0.0000499999975; rounding to eight places first would give 0.0001.
+    frame = spark.range(20_000_001).select((F.col("id") < 1000).cast("int").alias("v"))
+    assert str(frame.agg(exact_avg("v", 4, 10)).first()[0]) == "0.0000"
+    signs = spark.createDataFrame([(-1,), (-2,)], "v int")
+    assert str(signs.agg(exact_avg("v", 0, 10)).first()[0]) == "-2"
+    assert signs.where("v > 0").agg(exact_avg("v", 4, 10)).first()[0] is None
+
+
+def test_record_label_keeps_the_stored_clock(spark):
+    from pyspark.sql import functions as F
+
+    from relkit.plans.clinic import record_label
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(record_label(F.expr("timestamp_ntz'2021-03-14 02:30:05'"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row[0] == "Mar-14 (Sun) 02:30:05 AM"
+
+
+def test_nightly_rerun_clears_a_date_without_visits(spark, tmp_path):
+    from relkit.plans.clinic import nightly_visit_batch
+
+    columns = "visit_id long, patient_id long, doctor_id long, visit_date date, recorded_at timestamp_ntz"
+    visits = lambda day: f"SELECT 1L, 2L, 3L, DATE'{day}', TIMESTAMP_NTZ'2021-01-05 10:00:00'"
+    for folder, days in (("first", ["2021-01-01", "2021-01-02"]), ("later", ["2021-01-01"])):
+        frame = spark.sql(" UNION ALL ".join(visits(day).replace("1L", f"{i}L", 1) for i, day in enumerate(days)))
+        frame.toDF(*[c.split()[0] for c in columns.split(", ")]).write.parquet(f"{tmp_path}/{folder}/visit.parquet")
+    out = f"{tmp_path}/out"
+    assert nightly_visit_batch(spark, f"{tmp_path}/first", output=out).count() == 2
+    left = nightly_visit_batch(spark, f"{tmp_path}/later", run_date="2021-01-02", output=out)
+    assert [str(r["visit_date"]) for r in left.collect()] == ["2021-01-01"]
