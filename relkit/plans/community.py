@@ -9,6 +9,7 @@ from relkit.functions.numeric import rounded_int_mean
 from relkit.operators import changes
 from relkit.operators.hierarchy import ancestor_pairs, chain_roots
 from relkit.operators.keys import fill_missing_keys
+from relkit.sources.publish import append_table, high_water, record_high_water, replace_table
 from relkit.sources.storage import ensure_database
 from relkit.sources.tables import Tables
 
@@ -70,36 +71,39 @@ def member_delete_where(spark: SparkSession, base: str, floor: int = -5000) -> D
 MEMBER_DELETE_WHERE_SQL = "SELECT * FROM members WHERE NOT coalesce(balance < -5000, false)"
 
 
-def bulk_load_with_keys(batch: DataFrame, high_water: int = 0) -> DataFrame:
-    """Keep explicit ids; give rows without one ids above max(high_water, max id)."""
-    top = batch.select(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(high_water))).scalar()
-    return fill_missing_keys(batch, "id", top)
+def _largest_id(df: DataFrame) -> int:
+    return df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
-def article_bulk_load_with_keys(
-    spark: SparkSession, base: str, high_water: int = 0, database: str = "community"
-) -> DataFrame:
-    """Append the article batch with keys filled, record the new high-water mark,
-    and return the completed batch read back from the written table."""
-    from relkit.sources.publish import append_table, record_high_water
+def append_articles(batch: DataFrame, database: str = "community") -> DataFrame:
+    """Append a batch to the article table and return it as loaded.
 
-    done = bulk_load_with_keys(Tables(spark, base).articles, high_water)
+    Explicit ids stay. Rows without one get the ids that follow the largest ever issued
+    or sent. The counter is stored before the rows, so a failed load never reissues ids."""
+    spark = batch.sparkSession
     ensure_database(spark, database)
-    table = append_table(done, database, "articles_loaded")
-    record_high_water(spark, database, "articles_loaded", F.max("id"), table)
-    return table
+    top = max(high_water(spark, database, "articles"), _largest_id(batch))
+    done = fill_missing_keys(batch.select(*ARTICLE_COLUMNS), "id", top).checkpoint()
+    record_high_water(spark, database, "articles", max(top, _largest_id(done)))
+    append_table(done, database, "articles")
+    return done
 
 
-def delete_and_reload(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """DELETE every row, then insert the batch: keys carry on after the old
-    high-water mark (the largest id, or 0)."""
-    start = current.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return changes.reload_with_new_keys(batch, "id", start, ARTICLE_COLUMNS)
+def reload_articles(batch: DataFrame, database: str = "community", restart_keys: bool = False) -> DataFrame:
+    """Replace every row of the article table by the batch, each row with a new id.
 
-
-def truncate_and_reload(batch: DataFrame) -> DataFrame:
-    """TRUNCATE, then insert the batch: keys restart at 1."""
-    return changes.reload_with_new_keys(batch, "id", 0, ARTICLE_COLUMNS)
+    Ids carry on after the largest ever issued or stored, as after DELETE, or start again
+    at 1, as after TRUNCATE. Returns the table."""
+    spark = batch.sparkSession
+    ensure_database(spark, database)
+    top = 0
+    if not restart_keys:
+        top = high_water(spark, database, "articles")
+        if spark.catalog.tableExists(f"{database}.articles"):
+            top = max(top, _largest_id(spark.table(f"{database}.articles")))
+    done = changes.reload_with_new_keys(batch.drop("id"), "id", top, ARTICLE_COLUMNS).checkpoint()
+    record_high_water(spark, database, "articles", max(top, _largest_id(done)))
+    return replace_table(done, database, "articles")
 
 
 # --- derived figures --------------------------------------------------------------------
@@ -208,12 +212,17 @@ SELECT a.id AS article_id, a.title, a.user_id, m.name FROM articles a LEFT JOIN
 
 
 def members_with_articles_outer(spark: SparkSession, base: str) -> DataFrame:
-    """Every member with each of their articles, keeping members who wrote none."""
+    """Every member with each of their articles, keeping members who wrote none.
+
+    An inner join and the members without articles: Spark can split a prolific writer's
+    articles in an inner join, but not on the optional side of an outer one."""
     t = Tables(spark, base)
     a = t.articles.select(F.col("id").alias("article_id"), "title", "user_id")
-    return t.members.join(a, F.col("id") == F.col("user_id"), "left").select(
+    written = t.members.join(a, F.col("id") == F.col("user_id")).select(
         F.col("id").alias("member_id"), "name", "article_id", "title"
     )
+    silent = members_without_articles(spark, base).withColumnRenamed("id", "member_id")
+    return written.unionByName(silent, allowMissingColumns=True)
 
 
 MEMBERS_WITH_ARTICLES_OUTER_SQL = """
@@ -225,7 +234,7 @@ def members_without_articles(spark: SparkSession, base: str) -> DataFrame:
     """Members who have written no article (anti join; null writers never match)."""
     t = Tables(spark, base)
     return t.members.join(
-        t.articles.select("user_id"), F.col("id") == F.col("user_id"), "left_anti"
+        t.articles.select("user_id").distinct(), F.col("id") == F.col("user_id"), "left_anti"
     ).select("id", "name")
 
 

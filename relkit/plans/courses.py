@@ -3,11 +3,15 @@ student-table schema changes."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relkit.operators import changes
 from relkit.operators.ordering import rank_by
 from relkit.functions.text import fold_case_accents
+from relkit.sources.publish import publish_together
 from relkit.sources.storage import ensure_database
 from relkit.sources.tables import Tables
 
@@ -273,3 +277,30 @@ def username_collisions(students: DataFrame) -> DataFrame:
 def student_username_collisions(spark: SparkSession, base: str) -> DataFrame:
     """Usernames that would clash in a catalogue that ignores case and accents."""
     return username_collisions(Tables(spark, base).students)
+
+# --- deletes ---------------------------------------------------------------------------------
+
+
+def student_course_cascade_delete(
+    spark: SparkSession,
+    base: str,
+    student_ids: Sequence[int] = range(1, 11),
+    course_ids: Sequence[int] = (1,),
+    database: str = "course_site_changes",
+) -> DataFrame:
+    """Delete students and courses and, through either link, the feedback that refers to
+    them. The three surviving tables are published in one step; returns the feedback."""
+    t = Tables(spark, base)
+    student, course = F.col("id").isin(*student_ids), F.col("id").isin(*course_ids)
+    feedback = changes.cascade_delete(t.feedback, "student_id", t.students.where(student), "id")
+    feedback = changes.cascade_delete(feedback, "course_id", t.courses.where(course), "id")
+    left = {"students": changes.delete_where(t.students, student), "courses": changes.delete_where(t.courses, course)}
+    ensure_database(spark, database)
+    return publish_together(database, left | {"feedback": feedback})["feedback"]
+
+
+STUDENT_COURSE_CASCADE_DELETE_SQL = """
+SELECT * FROM feedback f
+WHERE NOT EXISTS (SELECT 1 FROM students s WHERE s.id = f.student_id AND s.id BETWEEN 1 AND 10)
+  AND NOT EXISTS (SELECT 1 FROM courses c WHERE c.id = f.course_id AND c.id = 1)
+"""

@@ -3,7 +3,7 @@ subquery lookups. Genres compare exactly as stored; title tests ignore case."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.functions.numeric import above_exact_mean, exact_avg
@@ -68,13 +68,11 @@ FROM movie_list WHERE release_year IS NOT NULL GROUP BY genre
 
 
 def movie_latest_per_genre(spark: SparkSession, base: str) -> DataFrame:
-    """The most recent films of each genre, ties kept (rank 1 per genre; Spark
-    trims each task's rows to its leaders before the shuffle)."""
+    """The most recent films of each genre, ties kept. The latest years are few rows,
+    so the films themselves needn't be shuffled."""
     m = Tables(spark, base).movie_list.where(F.col("genre").isNotNull() & F.col("release_year").isNotNull())
-    w = Window.partitionBy("genre").orderBy(F.col("release_year").desc())
-    return m.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).select(
-        "id", "genre", "title", "release_year"
-    )
+    latest = m.groupBy("genre").agg(F.max("release_year").alias("release_year"))
+    return m.join(latest, ["genre", "release_year"], "left_semi").select("id", "genre", "title", "release_year")
 
 
 MOVIE_LATEST_PER_GENRE_SQL = """
@@ -163,7 +161,7 @@ def movie_shares_drama_year(spark: SparkSession, base: str) -> DataFrame:
     m = Tables(spark, base).movie_list
     years = m.where((F.col("genre") == "Drama") & F.col("release_year").isNotNull()).select(
         F.col("release_year").alias("_y")
-    )
+    ).distinct()
     return (
         m.where(F.col("genre").isin("Sci-Fi", "Action"))
         .join(years, F.col("release_year") == F.col("_y"), "left_semi")

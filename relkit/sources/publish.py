@@ -1,8 +1,15 @@
-"""Writing job results as catalog tables."""
+"""Writing job results as catalog tables.
+
+What has to change in one step, like which version of several tables is current, is
+appended to a small log table as one file: readers see all of it or nothing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,28 +33,45 @@ def replace_table(df: DataFrame, database: str, table: str) -> DataFrame:
     return spark.table(qualified)
 
 
-def record_high_water(spark: SparkSession, database: str, table: str, value: Column, source: DataFrame) -> None:
-    """Store the key counter of ``table`` in ``<database>.key_counters``."""
-    counters = f"`{database}`.`key_counters`"
-    row = source.agg(value.cast("bigint").alias("high_water")).select(
-        F.lit(table).alias("table_name"), "high_water"
-    )
-    if spark.catalog.tableExists(f"{database}.key_counters"):
-        kept = spark.table(counters).where(F.col("table_name") != table)
-        row = kept.unionByName(row)
-    replace_table(row, database, "key_counters")
+def _note(spark: SparkSession, database: str, log: str, values: dict[str, str]) -> None:
+    """Append the newest value of each name to a log table, in one file."""
+    now = time.time_ns()
+    rows = spark.createDataFrame([(name, value, now) for name, value in values.items()], "name string, value string, at long")
+    rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(f"`{database}`.`{log}`")
+
+
+def _noted(spark: SparkSession, database: str, log: str, name: str) -> str | None:
+    if not spark.catalog.tableExists(f"`{database}`.`{log}`"):
+        return None
+    return spark.table(f"`{database}`.`{log}`").where(F.col("name") == name).agg(F.max_by("value", "at")).first()[0]
+
+
+def record_high_water(spark: SparkSession, database: str, table: str, value: int) -> None:
+    """Store the largest key issued for ``table``."""
+    _note(spark, database, "key_counters", {table: str(value)})
+
+
+def high_water(spark: SparkSession, database: str, table: str) -> int:
+    """The largest key ever issued for ``table`` since its counter was reset, 0 if none."""
+    return int(_noted(spark, database, "key_counters", table) or 0)
 
 
 def publish_together(database: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several tables so that readers see all new versions or none of the
-    writes failing half-way: every frame is first written to its own staging
-    table; only after all staging writes succeed are the old tables swapped out."""
+    """Write several tables so that readers get all new versions or none.
+
+    Each table is written under a new version name. One note then makes the version current
+    for all of them, so a failure at any point leaves the old versions in use. Read them
+    with :func:`published`. Earlier versions stay for readers that still use them."""
     if not frames:
         return {}
     spark = next(iter(frames.values())).sparkSession
+    version = uuid.uuid4().hex[:12]
     for table, df in frames.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}__staging`")
-    for table in frames:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-        spark.sql(f"ALTER TABLE `{database}`.`{table}__staging` RENAME TO `{database}`.`{table}`")
-    return {table: spark.table(f"`{database}`.`{table}`") for table in frames}
+        df.write.format("parquet").saveAsTable(f"`{database}`.`{table}_{version}`")
+    _note(spark, database, "published", dict.fromkeys(frames, version))
+    return {table: published(spark, database, table) for table in frames}
+
+
+def published(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The current version of a table written by :func:`publish_together`."""
+    return spark.table(f"`{database}`.`{table}_{_noted(spark, database, 'published', table)}`")

@@ -8,6 +8,8 @@ micro-batch replayed after a failure writes nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,33 +111,42 @@ def quarantined_visits(spark: SparkSession, quarantine: str) -> DataFrame:
     )
 
 
-def daily_counts_stream(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Distinct on-time visits per (visit_date, doctor_id). Late rows are dropped
-    by definition; copies are dropped within a watermark on recorded_at, so the
-    de-duplication state holds only the last ``delay`` of visit ids, and arrivals
-    older than the watermark are ignored."""
-    on_time = stream.where(~recorded_late(F.col("recorded_at"), F.col("visit_date"))).withColumn(
-        "_event", F.col("recorded_at").cast("timestamp")
-    )
-    unique = on_time.withWatermark("_event", delay).dropDuplicatesWithinWatermark(["visit_id"])
+def daily_counts_stream(stream: DataFrame) -> DataFrame:
+    """Distinct on-time visits per (visit_date, doctor_id).
+
+    A visit recorded more than a week after its day is late and doesn't count. That is told
+    from the row alone, so the order of arrival doesn't matter. The state holds every
+    counted id; sessions with long streams should keep it in Spark's RocksDB state store."""
+    on_time = stream.where(F.col("visit_id").isNotNull() & ~recorded_late(F.col("recorded_at"), F.col("visit_date")))
+    unique = on_time.select("visit_date", "doctor_id", "visit_id").dropDuplicates()
     return unique.groupBy("visit_date", "doctor_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def start_daily_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the daily counts table at ``output``. The aggregate state holds one
-    row per (day, doctor); each batch rewrites the table from that state, so the
-    table always equals the counts of everything processed so far."""
+    """Write the counts that each batch changed to a folder of its own under ``output``.
+
+    A replayed batch overwrites its folder. Read the counts with :func:`daily_counts`."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = (
         daily_counts_stream(read_visit_stream(spark, source))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def daily_counts(spark: SparkSession, output: str, today: dt.date | None = None) -> DataFrame:
+    """The counts of each day that is closed by ``today``, a week after it; without a date,
+    of every day, as when the stream has ended. Counts only grow, so the largest is the
+    newest; an on-time row that arrives after its day was closed still corrects it."""
+    counts = spark.read.parquet(output)
+    if today is not None:
+        counts = counts.where(F.col("visit_date") < F.lit(today - dt.timedelta(days=7)))
+    return counts.groupBy("visit_date", "doctor_id").agg(F.max("visits").alias("visits"))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from relkit.plans import clinic, courses
-from relkit.sources.storage import fresh_dir
+from relkit.plans import clinic, community, courses
+from relkit.sources.publish import high_water, publish_together, published
+from relkit.sources.storage import ensure_database, fresh_dir
 from relkit.streaming import visits as visit_stream
 from tests.compare import data_dir
 
@@ -59,3 +61,47 @@ def test_rename_table_leaves_old_name_unresolvable(spark):
     out = courses.students_rename_table(spark, base, database="course_site_rename_test")
     assert out.count() > 0
     assert not spark.catalog.tableExists("course_site_rename_test.students")
+
+
+def test_daily_counts_do_not_depend_on_arrival_order(spark):
+    schema = "visit_id long, patient_id long, doctor_id long, visit_date date, recorded_at timestamp_ntz"
+    day = lambda month: dt.date(2024, month, 1)
+    at = lambda month, days: dt.datetime(2024, month, 1, 9) + dt.timedelta(days=days)
+    old = [(1, 10, 1, day(1), at(1, 0)), (2, 11, 1, day(1), at(1, 6)), (3, 12, None, day(1), at(1, 8))]
+    new = [(4, 10, 1, day(6), at(6, 0)), (5, 11, None, day(6), at(6, 1)), (2, 11, 1, day(1), at(1, 6))]
+    for files in ([old, new], [new, old]):
+        root = fresh_dir(spark, "daily-test")
+        for rows in files:  # each file meets a restarted stream
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/in")
+            visit_stream.start_daily_counts(spark, f"{root}/in", f"{root}/out", f"{root}/state").awaitTermination()
+        got = {tuple(r) for r in visit_stream.daily_counts(spark, f"{root}/out").collect()}
+        assert got == {(day(1), 1, 2), (day(6), 1, 1), (day(6), None, 1)}
+        closed = visit_stream.daily_counts(spark, f"{root}/out", today=dt.date(2024, 6, 8)).collect()
+        assert {tuple(r) for r in closed} == {(day(1), 1, 2)}
+
+
+def test_article_keys_are_never_issued_twice_until_truncated(spark):
+    rows = [(7, "a"), (None, "b"), (None, "b"), (None, None)]
+    batch = spark.createDataFrame(rows, "id long, title string").selectExpr(
+        "id", "title", "'text' AS content", "1L AS user_id", "DATE'2024-01-01' AS created_at"
+    )
+    ids = lambda df: sorted(r.id for r in df.collect())
+    database = "article_load_test"
+    assert ids(community.append_articles(batch, database)) == [7, 8, 9, 10]
+    assert ids(community.append_articles(batch, database)) == [7, 11, 12, 13]
+    assert spark.table(f"{database}.articles").count() == 8
+    assert ids(community.reload_articles(batch, database)) == [14, 15, 16, 17]
+    assert high_water(spark, database, "articles") == 17
+    assert ids(community.reload_articles(batch, database, restart_keys=True)) == [1, 2, 3, 4]
+    assert high_water(spark, database, "articles") == 4
+    assert spark.table(f"{database}.articles").count() == 4
+
+
+def test_tables_are_published_together_or_not_at_all(spark):
+    ensure_database(spark, "publish_test")
+    one, two = spark.range(1).toDF("id"), spark.range(2).toDF("id")
+    publish_together("publish_test", {"a": one, "b": one})
+    broken = two.select(F.raise_error(F.lit("made up for the test")).alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        publish_together("publish_test", {"a": two, "b": broken})
+    assert [published(spark, "publish_test", t).count() for t in "ab"] == [1, 1]
