@@ -123,17 +123,24 @@ def _prefixes(docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(describe, schema)
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are alike enough."""
+def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose whole sets are alike enough.
+
+    Whole sets are only made for pairs that share as much of their prefixes as both ask for."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.astype(np.int64) for s in shingle_sets(batch.column("text"), gram)]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
+    def members(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+
     pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = join_narrow(docs.select(F.col(key).cast("long").alias("id"), "text"), ids, "id", "left_semi")
+    prefixes = join_narrow(described, members(pairs), "id", "left_semi").dropDuplicates(["id"]).select("id", "matches", "prefix")
+    both = pairs.join(prefixes.toDF("a", "_need_a", "_a"), "a").join(prefixes.toDF("b", "_need_b", "_b"), "b")
+    pairs = both.where(F.size(F.array_intersect("_a", "_b")) >= F.least("_need_a", "_need_b")).select("a", "b").checkpoint()
+    texts = join_narrow(docs.select(F.col(key).cast("long").alias("id"), "text"), members(pairs), "id", "left_semi")
     shingles = texts.mapInArrow(sets, "id long, shingles array<long>").checkpoint()
     both = pairs.join(shingles.toDF("a", "_a"), "a").join(shingles.toDF("b", "_b"), "b")
     shared, total = F.size(F.array_intersect("_a", "_b")), F.size("_a") + F.size("_b")
@@ -156,7 +163,9 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     described = _prefixes(docs, key, gram, percent).checkpoint()
     whole = described.where("size > 0").groupBy("whole", "size").agg(F.min("id").alias("id"))
     single = join_narrow(described, whole.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    entries = single.select("id", "size", "matches", F.posexplode("prefix").alias("place", "shingle"))
+    entries = single.select("id", "size", F.posexplode("prefix").alias("place", "shingle"))
+    # Only shingles that can be the first shared one find candidates; the rest of a prefix confirms them.
+    entries = entries.where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size"))
     lists = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     entries = join_narrow(entries, lists, "shingle", "left_semi").checkpoint()
 
@@ -173,7 +182,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     hub = F.col("hub")
     near = entries.join(hubs, "shingle").where((F.col("id") != hub["id"]) & may_link(F.col("reach"), F.col("size"), hub["reach"], hub["size"]))
     first = near.select(F.least("id", hub["id"]).alias("a"), F.greatest("id", hub["id"]).alias("b"))
-    links = _linked(first, docs, key, gram, percent).checkpoint()
+    links = _linked(first, described, docs, key, gram, percent).checkpoint()
 
     joined = components(links)
     entries = join_narrow(entries, joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -185,16 +194,11 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     left, right = entries.where("component <> usual").alias("l"), entries.alias("r")
     once = (F.col("r.component") == F.col("r.usual")) | (F.col("l.id") < F.col("r.id"))
     apart = F.col("l.component") != F.col("r.component")
-    fits = may_link(F.col("l.reach"), F.col("l.size"), F.col("r.reach"), F.col("r.size"))
-    # Of the shared shingles that are needed, each has at most need - 1 shared ones before it.
-    need = F.least("l.matches", "r.matches")
-    after = [F.col(f"{side}.size") - F.col(f"{side}.place") + need - 1 for side in "lr"]
-    early = may_link(after[0], F.col("l.size"), after[1], F.col("r.size"))
-    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & once & fits & early)
-    rest = rest.groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).agg(
-        F.count("*").alias("common"), F.first(need).alias("need")
-    )
-    more = _linked(rest.where("common >= need").select("a", "b"), docs, key, gram, percent)
+    # Nothing before the first shared shingle is shared, so a linked pair passes this there.
+    fits = may_link(F.col("l.size") - F.col("l.place"), F.col("l.size"), F.col("r.size") - F.col("r.place"), F.col("r.size"))
+    rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & once & fits)
+    rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+    more = _linked(rest, described, docs, key, gram, percent)
     joined = components(links.unionByName(more).checkpoint())
 
     classes = whole.join(joined, "id", "left").select(
