@@ -123,7 +123,7 @@ def _prefixes(docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(describe, schema)
 
 
-def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, single: DataFrame, docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are alike enough.
 
     Whole sets are only made for pairs that share as much of their prefixes as both ask for."""
@@ -137,7 +137,7 @@ def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, key: str, g
         return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
 
     pairs = pairs.distinct().checkpoint()
-    prefixes = join_narrow(described, members(pairs), "id", "left_semi").dropDuplicates(["id"]).select("id", "matches", "prefix")
+    prefixes = join_narrow(single.select("id", "matches", "prefix"), members(pairs), "id", "left_semi")
     both = pairs.join(prefixes.toDF("a", "_need_a", "_a"), "a").join(prefixes.toDF("b", "_need_b", "_b"), "b")
     pairs = both.where(F.size(F.array_intersect("_a", "_b")) >= F.least("_need_a", "_need_b")).select("a", "b").checkpoint()
     texts = join_narrow(docs.select(F.col(key).cast("long").alias("id"), "text"), members(pairs), "id", "left_semi")
@@ -162,7 +162,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     """
     described = _prefixes(docs, key, gram, percent).checkpoint()
     whole = described.where("size > 0").groupBy("whole", "size").agg(F.min("id").alias("id"))
-    single = join_narrow(described, whole.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    single = join_narrow(described, whole.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     entries = single.select("id", "size", F.posexplode("prefix").alias("place", "shingle"))
     # Only shingles that can be the first shared one find candidates; the rest of a prefix confirms them.
     entries = entries.where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size"))
@@ -182,7 +182,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     hub = F.col("hub")
     near = entries.join(hubs, "shingle").where((F.col("id") != hub["id"]) & may_link(F.col("reach"), F.col("size"), hub["reach"], hub["size"]))
     first = near.select(F.least("id", hub["id"]).alias("a"), F.greatest("id", hub["id"]).alias("b"))
-    links = _linked(first, described, docs, key, gram, percent).checkpoint()
+    links = _linked(first, single, docs, key, gram, percent).checkpoint()
 
     joined = components(links)
     entries = join_narrow(entries, joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -198,7 +198,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", gram: int = GRAM, percent
     fits = may_link(F.col("l.size") - F.col("l.place"), F.col("l.size"), F.col("r.size") - F.col("r.place"), F.col("r.size"))
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & apart & once & fits)
     rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
-    more = _linked(rest, described, docs, key, gram, percent)
+    more = _linked(rest, single, docs, key, gram, percent)
     joined = components(links.unionByName(more).checkpoint())
 
     classes = whole.join(joined, "id", "left").select(
