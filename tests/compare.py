@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "country", "city", "members", "articles", "movie_list", "doctor", "patient", "visit",
-    "students", "courses", "feedback", "books",
+    "students", "courses", "feedback", "books", "visit_arrivals", "visit_changes",
 )
 
 
