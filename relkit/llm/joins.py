@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
 
 
-def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str) -> DataFrame:
+def join_narrow(wide: DataFrame, narrow: DataFrame, key: str | Column, how: str) -> DataFrame:
     """Join on ``key``, sparing the wide side its shuffle if the narrow one is small.
 
     ``narrow`` has few columns of fixed size. It is counted first, and broadcast only up

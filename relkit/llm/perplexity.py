@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.llm.buffers import chunks
+from relkit.llm.joins import join_narrow
 
 ORDER = 4
 CLASSES = 32
@@ -121,7 +122,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     shards = docs.groupBy("lang").agg((F.ceil(F.sum(F.octet_length("text")) / SHARD_BYTES) + 1).alias("_shards"))
     shards = shards.withColumnRenamed("lang", "_lang").checkpoint()
     same = F.col("lang").eqNullSafe(F.col("_lang"))
-    dealt = docs.join(shards, same).withColumn("_shard", F.pmod(F.xxhash64(key, "text"), "_shards")).drop("_lang", "_shards")
+    dealt = join_narrow(docs, shards, same, "inner").withColumn("_shard", F.pmod(F.xxhash64(key, "text"), "_shards")).drop("_lang", "_shards")
     spread = counts.join(shards, same).select("lang", "gram", "n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shards") - 1)).alias("_shard"))
     schema = docs.drop("text").schema.add("log_chance", "double").add("chars", "long")
     scored = dealt.groupBy("lang", "_shard").cogroup(spread.groupBy("lang", "_shard")).applyInArrow(_score, schema).checkpoint()
