@@ -30,11 +30,22 @@ def test_bucketed_join_has_no_exchange_before_join(spark):
     assert "Exchange hashpartitioning" not in plan
 
 
-def test_latest_per_group_uses_window_group_limit(spark):
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_leaders_per_group_are_trimmed_before_the_shuffle(spark):
+    assert "WindowGroupLimit" in _optimized(courses.course_top_reviewers(spark, data_dir("sf0.01")))
+
+
+def test_latest_per_genre_joins_films_with_one_row_per_genre(spark):
     from relkit.plans import movies
 
-    plan = movies.movie_latest_per_genre(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    job = movies.movie_latest_per_genre(spark, data_dir("sf0.01"))
+    plan = _optimized(job)
+    assert "Join LeftSemi" in plan and "Window" not in plan
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [genre") < plan.index("max(release_year")
+    assert "BroadcastHashJoin" in _plan(job)
 
 
 @pytest.mark.parametrize(
