@@ -185,6 +185,21 @@ def test_quality_rejects_symbols_and_keeps_prose(spark, texts):
     assert all(got[i]["keep"] for i in range(8, 20))
 
 
+def test_quality_tells_junk_from_prose_beyond_ascii(spark):
+    rng = random.Random(5)  # invented Cyrillic words, and the same letters shuffled between the spaces
+    vocabulary = ["".join(rng.choice(("бвгдзк", "аеиоу")[i % 2]) for i in range(rng.randint(3, 7))) for _ in range(200)]
+    prose = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(60)]
+    letters = [rng.sample(t.replace(" ", ""), len(t.replace(" ", ""))) for t in prose[:10]]
+    junk = [re.sub(r"\S", lambda _: own.pop(), t) for t, own in zip(prose, letters)]
+    rows = [(i, "ru", t, i < 40) for i, t in enumerate(prose)] + [(100 + i, "ru", t, False) for i, t in enumerate(junk)]
+    rows += [rows[50], rows[65]]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string, trusted boolean")).collect()
+    assert len(got) == len(rows)
+    assert not any(r["keep"] for r in got if r["doc_id"] >= 100)
+    assert min(r["perplexity"] for r in got if r["doc_id"] >= 100) > 1.5 * max(r["perplexity"] for r in got if r["doc_id"] < 100)
+    assert len({r["perplexity"] for r in got if r["doc_id"] == 50}) == 1
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     rng = random.Random(3)
     words = {"aa": ["bolo", "tika", "runo", "sema"], "bb": ["schrat", "knolz", "pfirn", "zwick"], "cc": ["ñeque", "llayo", "cuiña", "oyez"]}
