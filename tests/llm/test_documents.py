@@ -138,6 +138,15 @@ def test_personal_data_kinds_and_masks(spark):
     assert masked[0]["size"] == "clash"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made up for the test, after published sample numbers.
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    after = [" Please pay", " COBADEFFXXX", " 2024 was", " A", ", then", ""]
+    texts = [f"IBAN {number}{rest}" for number in numbers for rest in after]
+    masked = rows_by_id(mask_personal_data(table(spark, texts)))
+    assert [masked[i]["text"] for i in range(len(texts))] == [f"IBAN <iban>{rest}" for _ in numbers for rest in after]
+
+
 def test_source_mix_meets_targets_and_keeps_limits(spark, texts):
     docs = table(spark, texts)
     uses = mix_sources(docs).collect()
