@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relkit.llm.buffers import LOWER, chunks
@@ -80,27 +80,37 @@ class LanguageModel:
         return order[:, 0], (second - first) / (second + first)
 
 
+def sample_texts(labelled: DataFrame, sample_docs: int) -> DataFrame:
+    """Up to ``sample_docs`` distinct texts (``lang``, ``text``), as many of each language.
+
+    Those with the smallest hashes are taken, first in each of 64 parts of a language and
+    then of these, so a large language is no single task's work."""
+    marked = labelled.select("lang", "text", F.xxhash64("text").alias("mark"))
+    languages = labelled.select("lang").distinct().count()
+    share = max(sample_docs // max(languages, 1), 1)
+    marks = marked.select("lang", "mark").distinct()
+    for groups in (["lang", F.pmod("mark", F.lit(64))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("mark"))
+        marks = marks.withColumn("place", place).where(F.col("place") <= share).drop("place")
+    picked = marked.join(F.broadcast(marks), ["lang", "mark"])
+    return picked.groupBy("lang", "mark").agg(F.first("text").alias("text")).select("lang", "text")
+
+
 def fit_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
     """Learn from the text and lang of the given rows; None if no row has both.
 
-    The classifiers are fitted on a sample of about ``sample_docs`` rows, shared evenly
-    by the languages and picked by a hash of the text, so a rerun learns the same."""
+    The classifiers are fitted on about ``sample_docs`` distinct texts, shared evenly by the
+    languages and picked by a hash of the text, so a rerun learns the same."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    rows = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not rows:
-        return None
-    share = sample_docs / len(rows)
-    picked = F.lit(False)
-    for lang, count in rows.items():
-        cut = min(1.0, share / count)
-        picked |= (F.col("lang") == lang) & (F.abs(F.xxhash64("text") % 1_000_003) <= int(cut * 1_000_003))
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = [v.tobytes() for block in ngram_features(batch.column("text")) for v in block]
             yield pa.record_batch([batch.column("lang"), pa.array(vectors, pa.binary())], ["lang", "vector"])
 
-    sample = labelled.where(picked).mapInArrow(featurize, "lang string, vector binary").toPandas()
+    sample = sample_texts(labelled, sample_docs).mapInArrow(featurize, "lang string, vector binary").toPandas()
+    if sample.empty:
+        return None
     sample = sample.sort_values(["lang", "vector"])
     languages = sorted(sample["lang"].unique())
     x = np.stack([np.frombuffer(v, dtype=np.float32) for v in sample["vector"]]).astype(np.float64)

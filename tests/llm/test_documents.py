@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from relkit.llm.components import components
 from relkit.llm.fingerprints import add_fingerprint, likeness, with_next
-from relkit.llm.language import identify_languages
+from relkit.llm.language import fit_languages, identify_languages, sample_texts
 from relkit.llm.mixing import mix_sources, mixed_documents
 from relkit.llm.packing import SEQUENCE, pack_documents
 from relkit.llm.perplexity import judge_quality
@@ -220,6 +220,15 @@ def test_languages_are_told_apart_on_held_out_rows(spark):
     assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (900, 901, 902))
 
 
+def test_languages_are_learnt_from_distinct_texts(spark):
+    rows = [("bolo tika runo", "aa")] * 3000 + [(f"sema {i} tika", "aa") for i in range(12)] + [(f"knolz {i} pfirn", "bb") for i in range(40)]
+    picked = sample_texts(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    assert len(set(picked)) == len(picked) == 20
+    assert sum(r["lang"] == "aa" for r in picked) == 10
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), 20)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, ["x"]).where("doc_id < 0")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
