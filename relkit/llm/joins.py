@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
 def join_narrow(wide: DataFrame, narrow: DataFrame, key: str | Column, how: str) -> DataFrame:
@@ -15,3 +16,13 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, key: str | Column, how: str)
     to ``BROADCAST_ROWS`` rows; beyond that both sides are shuffled."""
     small = narrow.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return wide.join(F.broadcast(narrow) if small else narrow, key, how)
+
+
+def join_lists(wide: DataFrame, narrow: DataFrame, items: str, item_bytes: int, key: str, how: str) -> DataFrame:
+    """Join on ``key`` with a ``narrow`` that has an array ``items`` of any length in each row.
+
+    It is broadcast only if all its arrays and rows together take up to ``BROADCAST_BYTES``;
+    beyond that both sides are shuffled."""
+    row_bytes = 64
+    total = narrow.agg(F.sum(F.size(items).cast("long") * item_bytes + row_bytes)).first()[0] or 0
+    return wide.join(F.broadcast(narrow) if total <= BROADCAST_BYTES else narrow, key, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.llm.buffers import chunks, mix, run_hashes
-from relkit.llm.joins import join_narrow
+from relkit.llm.joins import join_lists, join_narrow
 
 LENGTH = 50
 GRAM = 16  # bytes of the n-gram that leads a window
@@ -216,7 +216,7 @@ def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> Data
         found = {"id": doc[owner[opens]], "start": opens + shift, "end": closes + length + shift}
         return pa.table({name: np.concatenate([settled[name], found[name]]) for name in found})
 
-    marked = join_narrow(docs, runs.groupBy("id").agg(F.collect_list("start").alias("runs")), "id", "inner")
+    marked = join_lists(docs, runs.groupBy("id").agg(F.collect_list("start").alias("runs")), "runs", 8, "id", "inner")
     return marked.select("id", "text", "runs").mapInArrow(cut, _PACKED).groupBy("part").applyInArrow(search, "id long, start long, end long")
 
 
@@ -264,4 +264,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH) -
 
     names = [key, "n_bytes", "spans", "kept"]
     schema = f"`{key}` long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return join_narrow(docs, spans, "id", "left").mapInArrow(remove, schema)
+    return join_lists(docs, spans, "ranges", 32, "id", "left").mapInArrow(remove, schema)

@@ -97,6 +97,19 @@ def test_repeated_passages_match_a_search_of_every_string(spark, texts):
         assert got[i]["kept"] == bytes(x for x, g in zip(b, gone) if not g)
 
 
+def test_long_lists_of_repeats_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("relkit.llm.joins.BROADCAST_ROWS", 50)
+    monkeypatch.setattr("relkit.llm.joins.BROADCAST_BYTES", 1000, raising=False)
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choices("abcdefghilmnoprstu", k=n))
+    passages = [word(60) for _ in range(80)]
+    texts = ["".join(p + word(30) for p in passages) for _ in range(2)]
+    cut = remove_repeats(table(spark, texts))
+    assert "strategy=broadcast" not in cut._jdf.queryExecution().analyzed().toString()
+    got = rows_by_id(cut)
+    assert len(got[1]["spans"]) == 80 and not got[0]["spans"]
+
+
 def test_fingerprints_equal_for_equal_texts_and_near_for_edited_ones(spark, texts):
     marked = add_fingerprint(table(spark, texts), "text", "marks")
     got = rows_by_id(marked)
