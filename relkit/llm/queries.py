@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from relkit.llm.fingerprints import add_fingerprint, likeness, with_next
 from relkit.llm.joins import join_narrow
 from relkit.llm.language import identify_languages
+from relkit.llm.lexical_search import rank_documents
+from relkit.llm.main_text import extract_main_text
 from relkit.llm.mixing import mix_sources
 from relkit.llm.packing import pack_documents
 from relkit.llm.perplexity import judge_quality
@@ -125,3 +127,14 @@ def unrepeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents whose words match each benchmark item best."""
+    return rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = extract_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
