@@ -107,7 +107,8 @@ class Page:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag not in INLINE and self.here and (self.here.tag == "p" or self.here.tag == tag in ENDED_BY_NEXT):
             self._end()
-        if tag not in INLINE and tag not in VOID:
+        drawing = tag in ("svg", "math") and attributes.endswith("/")  # only these may end themselves
+        if tag not in INLINE and tag not in VOID and not drawing:
             named = " ".join("".join(groups) for groups in NAMES.findall(attributes))
             beside = tag in BESIDE or any(w.lower() in BESIDE_NAMES for w in NAME_WORDS.findall(named))
             beside |= tag == "header" and not (self.open["article"] or self.open["main"])
