@@ -27,11 +27,13 @@ def write_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int,
     return spark.table(table)
 
 
-def write_range_sorted(df: DataFrame, path: str, keys: Sequence[str], partitions: int) -> DataFrame:
-    """Write ``df`` range-partitioned and sorted on ``keys`` to ``path``."""
+def write_range_sorted(df: DataFrame, table: str, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Replace ``table`` with ``df`` range-partitioned and sorted on ``keys``."""
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
     ordered = [F.col(k) for k in keys]
-    df.repartitionByRange(partitions, *ordered).sortWithinPartitions(*ordered).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spread = df.repartitionByRange(partitions, *ordered).sortWithinPartitions(*ordered)
+    spread.write.format("parquet").mode("overwrite").saveAsTable(table)
+    return df.sparkSession.table(table)
 
 
 def write_plain(df: DataFrame, table: str) -> DataFrame:

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relkit.operators.layout import write_bucketed, write_plain, write_range_sorted
-from relkit.sources.storage import ensure_database, fresh_dir
+from relkit.sources.storage import ensure_database
 from relkit.sources.tables import Tables
 
 LAYOUT_DB = "layout"
 
 
-def _buckets(spark: SparkSession) -> int:
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets or ranges as shuffles have partitions."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
 
 
 def lay_out_city(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
     ensure_database(spark, LAYOUT_DB)
-    return write_bucketed(Tables(spark, base).city, f"{LAYOUT_DB}.city", ["country_code"], buckets or _buckets(spark))
+    return write_bucketed(Tables(spark, base).city, f"{LAYOUT_DB}.city", ["country_code"], buckets or bucket_count(spark))
 
 
 def city_lookup_layout(spark: SparkSession, base: str, code: str = "LKH", buckets: int | None = None) -> DataFrame:
@@ -36,13 +37,18 @@ def city_lookup_layout(spark: SparkSession, base: str, code: str = "LKH", bucket
 CITY_LOOKUP_LAYOUT_SQL = "SELECT 'LKH' AS country_code, count(*) AS city_count FROM city WHERE country_code = 'LKH'"
 
 
+def lay_out_by_date(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    ensure_database(spark, LAYOUT_DB)
+    keys = ["visit_date", "doctor_id"]
+    return write_range_sorted(Tables(spark, base).visit, f"{LAYOUT_DB}.visit_by_date", keys, partitions or bucket_count(spark))
+
+
 def visit_date_sorted_layout(
     spark: SparkSession, base: str, start: str = "2023-01-01", end: str = "2023-03-31", partitions: int | None = None
 ) -> DataFrame:
     """Rewrite visits range-ordered by (visit_date, doctor_id), then read one date
     range; file and row-group statistics skip everything outside it."""
-    path = fresh_dir(spark, "visit_by_date")
-    laid = write_range_sorted(Tables(spark, base).visit, path, ["visit_date", "doctor_id"], partitions or _buckets(spark))
+    laid = lay_out_by_date(spark, base, partitions)
     lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     return laid.where(F.col("visit_date").between(F.lit(lo), F.lit(hi)))
 
@@ -53,7 +59,7 @@ VISIT_DATE_SORTED_LAYOUT_SQL = "SELECT * FROM visit WHERE visit_date BETWEEN DAT
 def lay_out_by_patient(spark: SparkSession, base: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     ensure_database(spark, LAYOUT_DB)
     t = Tables(spark, base)
-    n = buckets or _buckets(spark)
+    n = buckets or bucket_count(spark)
     visits = write_bucketed(t.visit, f"{LAYOUT_DB}.visit", ["patient_id"], n, sort=False)
     patients = write_bucketed(t.patient, f"{LAYOUT_DB}.patient", ["patient_id"], n, sort=False)
     return visits, patients
@@ -84,16 +90,19 @@ FROM visit v JOIN patient p ON v.patient_id = p.patient_id GROUP BY 1
 
 
 def layout_reset(spark: SparkSession, base: str) -> DataFrame:
-    """Lay out the city, visit and patient tables of ``base`` as the layout jobs do,
-    then rewrite each as a plain table and report its row count."""
+    """Lay out the tables of ``base`` as the layout jobs do, then rewrite each copy plainly.
+
+    Reports each source table with the rows of its plain copy; of the two copies of
+    ``visit`` that with fewer rows, so that no loss goes unseen."""
     lay_out_city(spark, base)
+    lay_out_by_date(spark, base)
     lay_out_by_patient(spark, base)
     counts = []
-    for name in ("city", "visit", "patient"):
+    for name, source in {"city": "city", "visit": "visit", "visit_by_date": "visit", "patient": "patient"}.items():
         table = f"{LAYOUT_DB}.{name}"
         plain = write_plain(spark.table(table), table)
-        counts.append(plain.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    return reduce(DataFrame.unionByName, counts)
+        counts.append(plain.agg(F.lit(source).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(F.min("row_count").alias("row_count"))
 
 
 LAYOUT_RESET_SQL = """

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from relkit.functions.temporal import recorded_early, recorded_late
 from relkit.sources.tables import declared_schema
+from relkit.streaming.batches import read_batches, state_on_disk, write_batch
 
 VISIT_COLUMNS = ["visit_id", "patient_id", "doctor_id", "visit_date", "recorded_at"]
 
@@ -28,50 +28,52 @@ def read_visit_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
+def _in_batches(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with state_on_disk(writer._spark):
+        return writer.start()
 
 
-def _ingest_batch(table: str, quarantine: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # A replayed batch writes the same folder again.
-        batch.where(F.col("visit_id").isNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        first = F.min(F.struct("recorded_at", "patient_id", "doctor_id", "visit_date"))
-        fresh = (
-            batch.where(F.col("visit_id").isNotNull())
-            .groupBy("visit_id")
-            .agg(first.alias("_f"))
-            .select("visit_id", "_f.patient_id", "_f.doctor_id", "_f.visit_date", "_f.recorded_at")
-        )
-        if _exists(spark, table):
-            written = spark.read.parquet(table).select("visit_id")
-            fresh = fresh.join(written, "visit_id", "left_anti")
-        fresh.write.mode("append").parquet(table)
+def _earliest(*more: Column) -> Column:
+    return F.min(F.struct("recorded_at", "patient_id", "doctor_id", "visit_date", *more)).alias("_first")
 
-    return write
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """The visits that are new in a batch, and those of which it brings an earlier recorded copy.
+
+    The state holds the earliest copy of each visit with the time of its batch. A re-sent copy
+    leaves it as it is, so only what the current batch has put there is passed on."""
+    now = F.current_timestamp()  # the same for all rows of a batch, also when it is replayed
+    rows = stream.where("visit_id IS NOT NULL").withColumn("_batch", now)
+    kept = rows.groupBy("visit_id").agg(_earliest(F.col("_batch")))
+    return kept.where(F.col("_first._batch") == now).select("visit_id", *[f"_first.{c}" for c in VISIT_COLUMNS[1:]])
 
 
 def start_visit_ingest(
-    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each unseen visit_id once to ``table`` (Parquet folder), the earliest
-    recorded copy within a batch; rows without a visit_id go to ``quarantine``.
-    Copies arriving later are dropped by an anti join against the written ids, which
-    also makes a replayed batch a no-op. Late rows are kept, however late."""
-    writer = (
-        read_visit_stream(spark, source)
-        .writeStream.foreachBatch(_ingest_batch(table, quarantine))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Append each visit to ``table`` when its first copy arrives, however late.
+
+    Copies that follow are dropped, but for one recorded earlier, which is appended and
+    replaces the first when the table is read with :func:`ingested_visits`. Which visits are
+    known is kept as state in the checkpoint, so no batch reads what earlier ones have written."""
+    stream = first_copies(read_visit_stream(spark, source)).writeStream.outputMode("update")
+    return _in_batches(stream.foreachBatch(lambda batch, batch_id: write_batch(batch, table, batch_id)), checkpoint, available_now)
+
+
+def ingested_visits(spark: SparkSession, table: str) -> DataFrame:
+    """The visit table that :func:`start_visit_ingest` keeps: one row per visit."""
+    kept = read_batches(spark, table).groupBy("visit_id").agg(_earliest())
+    return kept.select("visit_id", *[f"_first.{c}" for c in VISIT_COLUMNS[1:]])
+
+
+def start_unidentified_quarantine(
+    spark: SparkSession, source: str, quarantine: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write the rows without a visit_id to ``quarantine``, each once."""
+    stream = read_visit_stream(spark, source).where("visit_id IS NULL").writeStream
+    return _in_batches(stream.foreachBatch(lambda batch, batch_id: write_batch(batch, quarantine, batch_id)), checkpoint, available_now)
 
 
 def _quarantine_batch(quarantine: str, passed: str):
@@ -80,9 +82,8 @@ def _quarantine_batch(quarantine: str, passed: str):
             recorded_early(F.col("recorded_at"), F.col("visit_date")), F.lit("early")
         )
         tagged = batch.withColumn("reason", reason)
-        folder = f"batch_id={batch_id}"
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{quarantine}/{folder}")
-        tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{passed}/{folder}")
+        write_batch(tagged.where(F.col("reason").isNotNull()), quarantine, batch_id)
+        write_batch(tagged.where(F.col("reason").isNull()).drop("reason"), passed, batch_id)
 
     return write
 
@@ -91,8 +92,8 @@ def start_late_row_quarantine(
     spark: SparkSession, source: str, quarantine: str, passed: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Divert rows recorded more than a week after their visit day, or before it,
-    into ``quarantine`` with a reason; pass every other row on unchanged. Each batch
-    has a folder of its own, so a replayed batch overwrites itself."""
+    into ``quarantine`` with a reason; pass every other row on unchanged. Both are read
+    with :func:`relkit.streaming.batches.read_batches`."""
     writer = (
         read_visit_stream(spark, source)
         .writeStream.foreachBatch(_quarantine_batch(quarantine, passed))
@@ -104,7 +105,7 @@ def start_late_row_quarantine(
 
 def quarantined_visits(spark: SparkSession, quarantine: str) -> DataFrame:
     """One row per quarantined visit_id: its columns and reason."""
-    q = spark.read.parquet(quarantine)
+    q = read_batches(spark, quarantine)
     first = F.min(F.struct("recorded_at", "patient_id", "doctor_id", "visit_date", "reason"))
     return q.groupBy("visit_id").agg(first.alias("_f")).select(
         "visit_id", "_f.patient_id", "_f.doctor_id", "_f.visit_date", "_f.recorded_at", "_f.reason"

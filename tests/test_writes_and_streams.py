@@ -1,6 +1,7 @@
 """Jobs that write: idempotent reruns, stream restarts and catalog changes."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from relkit.plans import clinic, community, courses
 from relkit.sources.publish import high_water, publish_together, published
 from relkit.sources.storage import ensure_database, fresh_dir
+from relkit.streaming import feedback as feedback_stream
 from relkit.streaming import visits as visit_stream
+from relkit.streaming.batches import read_batches
 from tests.compare import data_dir
 
 
@@ -24,25 +27,74 @@ def test_nightly_rerun_replaces_only_its_day(spark):
     assert sorted((tuple(r) for r in again.collect()), key=_key) == full
 
 
-def test_visit_ingest_survives_restart_and_replay(spark):
+VISIT = "visit_id long, patient_id long, doctor_id long, visit_date date, recorded_at timestamp_ntz"
+
+
+def test_visit_ingest_survives_restart_and_takes_the_earliest_copy(spark):
     root = fresh_dir(spark, "ingest-test")
     t0 = dt.datetime(2024, 1, 1, 9, 0, 0)
     d0 = dt.date(2024, 1, 1)
-    schema = "visit_id long, patient_id long, doctor_id long, visit_date date, recorded_at timestamp_ntz"
-    first = [(1, 10, 1, d0, t0), (2, 11, 1, d0, t0), (None, 12, 2, d0, t0), (1, 10, 1, d0, t0)]
-    # a re-sent copy of visit 2 and a new visit arrive after the restart
-    second = [(2, 11, 1, d0, t0), (3, 12, 2, d0, t0 + dt.timedelta(days=30))]
-    source, table, quarantine, checkpoint = (f"{root}/{x}" for x in ("s", "t", "q", "c"))
-    spark.createDataFrame(first, schema).write.mode("append").parquet(source)
-    visit_stream.start_visit_ingest(spark, source, table, quarantine, checkpoint).awaitTermination()
-    spark.createDataFrame(second, schema).write.mode("append").parquet(source)
-    visit_stream.start_visit_ingest(spark, source, table, quarantine, checkpoint).awaitTermination()
-    rows = spark.read.parquet(table).collect()
-    assert sorted(r.visit_id for r in rows) == [1, 2, 3]
-    assert spark.read.parquet(quarantine).count() == 1
-    # replaying a batch by hand writes nothing new
-    visit_stream._ingest_batch(table, quarantine)(spark.createDataFrame(second, schema).where(F.col("visit_id") == 3), 99)
-    assert spark.read.parquet(table).count() == 3
+    hour = dt.timedelta(hours=1)
+    files = [
+        [(1, 10, 1, d0, t0), (2, 11, 1, d0, t0), (None, 12, 2, d0, t0), (1, 10, 1, d0, t0)],
+        [(2, 11, 1, d0, t0), (3, 12, 2, d0, t0 + 720 * hour), (None, 12, 2, d0, t0)],  # a copy of visit 2
+        [(1, 10, 9, d0, t0 - hour), (3, 12, 9, d0, t0 + 800 * hour)],  # copies that differ, one of them earlier
+    ]
+    written = []
+    for rows in files:  # each file meets a restarted stream
+        spark.createDataFrame(rows, VISIT).write.mode("append").parquet(f"{root}/in")
+        visit_stream.start_visit_ingest(spark, f"{root}/in", f"{root}/out", f"{root}/state").awaitTermination()
+        visit_stream.start_unidentified_quarantine(spark, f"{root}/in", f"{root}/null", f"{root}/seen").awaitTermination()
+        written.append(sorted(r.visit_id for r in read_batches(spark, f"{root}/out").collect()))
+    assert written == [[1, 2], [1, 2, 3], [1, 1, 2, 3]]
+    got = {tuple(r) for r in visit_stream.ingested_visits(spark, f"{root}/out").collect()}
+    assert got == {(1, 10, 9, d0, t0 - hour), (2, 11, 1, d0, t0), (3, 12, 2, d0, t0 + 720 * hour)}
+    assert read_batches(spark, f"{root}/null").count() == 2
+
+
+def test_quarantine_passes_rows_on_unchanged(spark):
+    root = fresh_dir(spark, "late-test")
+    day, nine = dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 9)
+    rows = [(1, 10, 1, day, nine), (2, 11, 1, day, nine + dt.timedelta(days=8)), (3, 12, 2, day, nine - dt.timedelta(days=1))]
+    spark.createDataFrame(rows, VISIT).write.parquet(f"{root}/in")
+    visit_stream.start_late_row_quarantine(spark, f"{root}/in", f"{root}/bad", f"{root}/good", f"{root}/state").awaitTermination()
+    passed = read_batches(spark, f"{root}/good")
+    assert passed.columns == visit_stream.VISIT_COLUMNS and [tuple(r) for r in passed.collect()] == rows[:1]
+    bad = {(r.visit_id, r.reason) for r in visit_stream.quarantined_visits(spark, f"{root}/bad").collect()}
+    assert bad == {(2, "late"), (3, "early")}
+
+
+def test_late_feedback_corrects_its_session(spark):
+    root = fresh_dir(spark, "sessions-test")
+    at = lambda minutes: dt.datetime(2024, 3, 31, 23, 30) + dt.timedelta(minutes=minutes)
+    files = [
+        [(1, 0), (1, 60), (2, 5), (None, 5)],
+        [(1, 200), (2, 35), (2, 66)],
+        [(1, 30), (1, 170), (2, 5)],  # one row joins two sessions, one makes a session start earlier
+    ]
+    for n, rows in enumerate(files):
+        table = [(n * 10 + i, student, 1, "", at(m)) for i, (student, m) in enumerate(rows)]
+        schema = "id long, student_id long, course_id long, comment string, created_at timestamp_ntz"
+        spark.createDataFrame(table, schema).write.mode("append").parquet(f"{root}/in")
+        feedback_stream.start_feedback_sessions(spark, f"{root}/in", f"{root}/out", f"{root}/state").awaitTermination()
+    got = {tuple(r) for r in feedback_stream.feedback_sessions(spark, f"{root}/out").collect()}
+    assert got == {(1, at(0), at(60), 3), (1, at(170), at(200), 2), (2, at(5), at(35), 3), (2, at(66), at(66), 1)}
+    assert read_batches(spark, f"{root}/out").count() == 3 + 3 + 5  # changes only
+
+
+def test_sessions_are_the_same_in_any_order():
+    rng = random.Random(1)
+    times = [rng.randrange(2000) for _ in range(300)]
+    ordered = feedback_stream.Sessions(5)
+    for t in sorted(times):
+        ordered.add(t)
+    for _ in range(20):
+        rng.shuffle(times)
+        mixed = feedback_stream.Sessions(5)
+        for t in times:
+            mixed.add(t)
+        assert mixed == ordered and sum(mixed.counts) == 300
+        assert all(b - a > 5 for a, b in zip(mixed.ends, mixed.starts[1:]))
 
 
 def test_add_and_rename_columns_keep_rows_and_defaults(spark):
