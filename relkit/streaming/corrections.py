@@ -33,6 +33,11 @@ def _read(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_read", F.when(F.col("visit_id").isNotNull() & changed_at.isNotNull() & known, values))
 
 
+def readable_changes(changes: DataFrame) -> DataFrame:
+    """The changes that can be applied, with their dates and times read."""
+    return _read(changes).where("_read IS NOT NULL").select("visit_id", "_read.*")
+
+
 def start_change_feed(
     spark: SparkSession, source: str, changes: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -51,17 +56,22 @@ def start_change_feed(
     return writer.start()
 
 
+def with_stored(visits: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes and, as changes older than all others, the stored visits."""
+    stored = visits.select(
+        "visit_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(False).alias("deleted"), *VISIT,
+    )
+    return stored.unionByName(changes.select(stored.columns))
+
+
 def apply_changes(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """The visits after the newest change of each; applying the same changes again does nothing.
 
     A stored visit counts as a change older than all others, so that one aggregation removes
     copies, picks the newest change and applies it."""
-    stored = visits.select(
-        "visit_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(False).alias("deleted"), *VISIT,
-    )
     state = F.struct("changed_at", "change_id", "deleted", *VISIT)
-    newest = stored.unionByName(changes.select(stored.columns)).groupBy("visit_id").agg(F.max(state).alias("now"))
+    newest = with_stored(visits, changes).groupBy("visit_id").agg(F.max(state).alias("now"))
     return newest.where("NOT now.deleted").select("visit_id", *[f"now.{c}" for c in VISIT])
 
 
