@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from relkit.functions.numeric import rounded_int_mean
 from relkit.operators import changes
-from relkit.operators.hierarchy import ancestor_pairs, chain_roots
+from relkit.operators.hierarchy import chain_roots, descendant_counts
 from relkit.operators.keys import fill_missing_keys
 from relkit.sources.publish import append_table, high_water, record_high_water, replace_table
 from relkit.sources.storage import ensure_database
@@ -309,26 +309,9 @@ def member_descendant_counts(spark: SparkSession, base: str) -> DataFrame:
     (a member on a loop counts itself) and the deepest generation below it (null
     with no descendants or on a loop)."""
     m = Tables(spark, base).members.select("id", "parent_id")
-    pairs = ancestor_pairs(m, "id", "parent_id")
-    below = pairs.groupBy(F.col("ancestor").alias("_a")).agg(
-        F.count(F.lit(1)).alias("descendants"),
-        F.max("generation").alias("_gen"),
-        F.max((F.col("descendant") == F.col("ancestor")).cast("int")).alias("_loop"),
-    )
-    kids = m.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("_p")).agg(
-        F.count(F.lit(1)).alias("children")
-    )
-    return (
-        m.select("id")
-        .join(kids, F.col("id") == F.col("_p"), "left")
-        .join(below, F.col("id") == F.col("_a"), "left")
-        .select(
-            "id",
-            F.coalesce("children", F.lit(0)).alias("children"),
-            F.coalesce("descendants", F.lit(0)).alias("descendants"),
-            F.when(F.col("_loop") == 0, F.col("_gen")).cast("int").alias("max_generation"),
-        )
-    )
+    kids = m.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("id")).agg(F.count("*").alias("children"))
+    counts = descendant_counts(m).join(kids, "id", "left")
+    return counts.select("id", F.coalesce("children", F.lit(0)).alias("children"), "descendants", "max_generation")
 
 
 MEMBER_DESCENDANT_COUNTS_SQL = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relkit.functions.distributions import chi2_sf, f_sf, t_two_sided
 from relkit.operators import changes
-from relkit.operators.hierarchy import ancestor_pairs, chain_roots
+from relkit.operators.hierarchy import chain_roots, descendant_counts
 from relkit.operators.keys import fill_missing_keys, number_rows
 from relkit.operators.ordering import rank_by
 
@@ -86,20 +86,20 @@ def test_chain_roots_matches_brute_force(spark, seed):
     assert got == _brute_roots(parent)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_ancestor_pairs_matches_brute_force(spark, seed):
-    parent = _forest(seed)
+@pytest.mark.parametrize("seed", [1, 2, "loops"])
+def test_descendant_counts_match_brute_force(spark, seed):
+    # Made up for the test: a loop of five with trees below it, a loop of one, and nothing else.
+    loops = {i: (i + 1) % 5 for i in range(5)} | {i: i // 3 for i in range(5, 40)} | {50: 50}
+    parent = loops if seed == "loops" else _forest(seed)
     df = spark.createDataFrame(list(parent.items()), "id long, parent_id long")
-    got = {(r.descendant, r.ancestor): r.generation for r in ancestor_pairs(df).collect()}
-    want = {}
+    below = {node: {} for node in parent}
     for node in parent:
-        cur, gen = node, 0
-        while parent[cur] is not None and parent[cur] in parent:
-            cur, gen = parent[cur], gen + 1
-            if (node, cur) in want:
-                break
-            want[(node, cur)] = gen
-    assert got == want
+        cur, links = node, 0
+        while parent[cur] in parent and node not in below[parent[cur]]:
+            cur, links = parent[cur], links + 1
+            below[cur][node] = links
+    want = {n: (len(b), None if n in b else max(b.values(), default=None)) for n, b in below.items()}
+    assert {r.id: (r.descendants, r.max_generation) for r in descendant_counts(df).collect()} == want
 
 
 def test_update_where_sees_old_row_and_skips_null(spark):
