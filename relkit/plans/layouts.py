@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relkit.operators.layout import write_bucketed, write_plain, write_range_sorted
+from relkit.operators.layout import write_bucketed, write_interleaved, write_plain, write_range_sorted
 from relkit.sources.storage import ensure_database
 from relkit.sources.tables import Tables
 
@@ -56,6 +56,28 @@ def visit_date_sorted_layout(
 VISIT_DATE_SORTED_LAYOUT_SQL = "SELECT * FROM visit WHERE visit_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'"
 
 
+def lay_out_two_ways(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    ensure_database(spark, LAYOUT_DB)
+    files = partitions or max(64, bucket_count(spark))
+    return write_interleaved(Tables(spark, base).visit, f"{LAYOUT_DB}.visit_two_ways", ["doctor_id", "visit_date"], files)
+
+
+def visit_lookup_two_ways(spark: SparkSession, base: str, doctor: int = 2, day: str = "2024-03-01") -> DataFrame:
+    """Find one doctor's visits and one day's in the same copy of the table.
+
+    Its files hold few doctors and few days each, so either search skips most of them."""
+    laid = lay_out_two_ways(spark, base)
+    found = lambda search, rows: rows.select(F.lit(search).alias("search"), *laid.columns)
+    of_day = laid.where(F.col("visit_date") == F.lit(dt.date.fromisoformat(day)))
+    return found("doctor", laid.where(F.col("doctor_id") == doctor)).unionByName(found("date", of_day))
+
+
+VISIT_LOOKUP_TWO_WAYS_SQL = """
+SELECT 'doctor' AS search, * FROM visit WHERE doctor_id = 2
+UNION ALL SELECT 'date', * FROM visit WHERE visit_date = DATE '2024-03-01'
+"""
+
+
 def lay_out_by_patient(spark: SparkSession, base: str, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     ensure_database(spark, LAYOUT_DB)
     t = Tables(spark, base)
