@@ -46,7 +46,8 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.known: dict[int, int] = {}  # hash of a piece: its number
+        # Hashes of pieces, sorted, and each piece's number.
+        self.known, self.numbers = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.ids, self.ends = [np.zeros(0, dtype=np.uint32)], [np.zeros(1, dtype=np.int64)]
 
     def _pieces(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,19 +64,22 @@ class WordEncoder:
         distinct, first, place = np.unique(run_hashes(data, start, end), return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > CACHED_WORDS:
             self.clear()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
+        at = np.searchsorted(self.known, distinct)
+        new = np.ones(len(distinct), dtype=bool)
+        inside = at < len(self.known)
+        new[inside] = self.known[at[inside]] != distinct[inside]
+        new = np.flatnonzero(new)
+        if len(new):
             raw = data.tobytes()
             texts = [raw[start[i] : end[i]].decode("utf-8") for i in first[new]]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            for i in new:
-                self.known[keys[i]] = len(self.known)
+            self.numbers = np.insert(self.numbers, at[new], len(self.known) + np.arange(len(new)))
+            self.known = np.insert(self.known, at[new], distinct[new])
             self.ids.append(np.array([x for ids in found for x in ids], dtype=np.uint32))
             self.ends.append(self.ends[-1][-1] + np.cumsum([len(ids) for ids in found]))
             self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
         ids, offsets = self.ids[0], self.ends[0]
-        number = np.array([self.known[key] for key in keys], dtype=np.int64)[place]
+        number = self.numbers[np.searchsorted(self.known, distinct)][place]
         length = offsets[number + 1] - offsets[number]
         before = np.concatenate([[0], np.cumsum(length)])
         source = np.repeat(offsets[number] - before[:-1], length) + np.arange(before[-1])

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from relkit.llm.buffers import chunks, mix
 
 ORDER = 5
-FREQUENT_BITS = 20  # places for n-grams that every task holds: 12 MB, whatever the input
+FREQUENT_BITS = 22  # places for n-grams that every task holds: 48 MB, whatever the input
 KNOWN_BITS = 26  # two filters of so many bits, 8 MB each, tell most unseen n-grams without a join
 KEEP_QUANTILE = 0.998
 PRIOR_CHARS = 60  # a text's perplexity is drawn to its language's as if it had so many more characters
 
+CHUNK_BYTES = 1 << 18  # of text at a time; its arrays take a few hundred times as much
+
 START, END = 2, 3  # stand around each text; as characters of a text they count as spaces
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -69,7 +71,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, tongues = (batch.column(name).to_numpy() for name in ("row", "tongue"))
-            for first, data, ends in chunks(batch.column("text")):
+            for first, data, ends in chunks(batch.column("text"), 2 * CHUNK_BYTES):
                 symbols, begins = _symbols(data, ends)
                 text = np.repeat(np.arange(first, first + len(ends) - 1), np.diff(begins))
                 last = np.flatnonzero(symbols != START)
@@ -177,7 +179,7 @@ def _add_up(docs: DataFrame, values: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, tongues, trusted = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("row", "tongue", "trusted"))
-            for first, data, ends in chunks(batch.column("text")):
+            for first, data, ends in chunks(batch.column("text"), CHUNK_BYTES):
                 symbols, begins = _symbols(data, ends)
                 n = len(ends) - 1
                 text = np.repeat(np.arange(n), np.diff(begins))

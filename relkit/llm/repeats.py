@@ -27,6 +27,8 @@ SHARD_BYTES = 1 << 19  # the search is fastest while its arrays fit a core's cac
 _U = np.uint64
 _PACKED = "part long, docs binary, starts binary, sizes binary, data binary"
 _NAMES = ["part", "docs", "starts", "sizes", "data"]
+_RANGES = "array<struct<start:long,end:long>>"
+_ARROW_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def window_runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,10 +165,10 @@ def _shared_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             shared = (doc[firsts] != doc[lasts]) | (np.maximum.reduceat(leader & 1, firsts) == 1)
             keep = np.repeat(shared, lasts - firsts + 1)
             doc, start = doc[keep], start[keep]
-        return pa.table({"id": doc, "start": start})
+        return pa.table({"id": doc, "start": start.astype(np.int32)})  # a text has less than 2**31 bytes
 
     packed = docs.mapInArrow(lead, _PACKED)
-    return packed.groupBy("part").applyInArrow(meet, "id long, start long")
+    return packed.groupBy("part").applyInArrow(meet, "id long, start int")
 
 
 def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> DataFrame:
@@ -216,10 +218,25 @@ def _covered(docs: DataFrame, runs: DataFrame, length: int, shards: int) -> Data
         found = {"id": doc[owner[opens]], "start": opens + shift, "end": closes + length + shift}
         return pa.table({name: np.concatenate([settled[name], found[name]]) for name in found})
 
-    marked = join_lists(docs, runs.groupBy("id").agg(F.collect_list("start").alias("runs")), "runs", 8, "id", "inner")
+    marked = join_lists(docs, runs.groupBy("id").agg(F.collect_list("start").alias("runs")), "runs", 4, "id", "inner")
     return marked.select("id", "text", "runs").mapInArrow(cut, _PACKED).groupBy("part").applyInArrow(search, "id long, start long, end long")
 
 
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the sorted ranges of each row that touch or overlap."""
+    for batch in batches:
+        rows = []
+        for ranges in batch.column("ranges").to_pylist():
+            merged = []
+            for span in ranges:
+                if merged and span["start"] <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(merged[-1]["end"], span["end"])
+                else:
+                    merged.append(span)
+            rows.append(merged)
+        yield pa.record_batch([batch.column("id"), pa.array(rows, _ARROW_RANGES)], ["id", "ranges"])
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in an earlier document.
 
@@ -241,27 +258,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", length: int = LENGTH) -
     runs = _shared_runs(single, length, size // BUCKET_BYTES + 1).checkpoint()
     shards = math.ceil(runs.count() * 1.5 * length / SHARD_BYTES) + 1
     covered = _covered(single, runs, length, shards).unionByName(copies.where(F.col("end") >= length))
-    spans = covered.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges")).checkpoint()
+    spans = covered.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("ranges"))
+    spans = spans.mapInArrow(_merge, f"id long, ranges {_RANGES}").checkpoint()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
             for text, ranges in zip(batch.column("text"), batch.column("ranges")):
-                raw, merged, rest, at = text.as_py().encode("utf-8"), [], [], 0
-                for span in ranges.as_py() or ():
-                    if merged and span["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-                    else:
-                        merged.append(dict(span))
+                raw, merged, rest, at = text.as_py().encode("utf-8"), ranges.as_py() or [], [], 0
                 for span in merged:
                     rest.append(raw[at : span["start"]])
                     at = span["end"]
                 sizes.append(len(raw))
                 removed.append(merged)
                 kept.append(b"".join([*rest, raw[at:]]))
-            spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+            spans = pa.array(removed, _ARROW_RANGES)
             yield pa.record_batch([batch.column("id"), pa.array(sizes, pa.int64()), spans, pa.array(kept, pa.binary())], names)
 
     names = [key, "n_bytes", "spans", "kept"]
-    schema = f"`{key}` long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
+    schema = f"`{key}` long, n_bytes long, spans {_RANGES}, kept binary"
     return join_lists(docs, spans, "ranges", 32, "id", "left").mapInArrow(remove, schema)
