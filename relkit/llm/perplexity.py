@@ -7,6 +7,7 @@ n-grams go to every task; a document's other ones are joined with the table by n
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -175,8 +176,12 @@ def _add_up(docs: DataFrame, values: DataFrame) -> DataFrame:
     a document that the model hasn't learnt from. Equal rows give one."""
     codes, numbers = _frequent(values)
     known = np.concatenate([_known(values), _known(values.where("NOT alone"))])
+    # Every machine keeps a copy of these tables on its disk; their empty places needn't take room there.
+    packed = [(zlib.compress(table.tobytes(), 1), table.dtype) for table in (codes, numbers, known)]
+    del codes, numbers, known
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, numbers, known = (np.frombuffer(zlib.decompress(table), dtype) for table, dtype in packed)
         for batch in batches:
             rows, tongues, trusted = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("row", "tongue", "trusted"))
             for first, data, ends in chunks(batch.column("text"), CHUNK_BYTES):
