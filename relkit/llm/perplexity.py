@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.llm.buffers import chunks, mix
+from relkit.sources.storage import fresh_dir
 
 ORDER = 5
 FREQUENT_BITS = 22  # places for n-grams that every task holds: 48 MB, whatever the input
@@ -89,6 +90,13 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return counted.groupBy("tongue", *_CHARACTERS).agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder; columns of small numbers take little room there."""
+    folder = fresh_dir(df.sparkSession, "quality")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``value`` of every n-gram by its ``code``, and ``floor``, an unseen character's, by ``tongue``.
 
@@ -98,11 +106,11 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     log-probability of its last character over the shorter n-gram's, and what it takes from
     the next character's as its context. One never seen adds nothing. ``uses`` is how often
     an n-gram occurs; ``alone`` tells that a single row has it."""
-    tables = [grams.withColumn("uses", F.col("n")).checkpoint()]
+    tables = [_stored(grams.withColumn("uses", F.col("n")))]
     for size in range(ORDER - 1, 0, -1):
         shorter = tables[-1].groupBy("tongue", *_CHARACTERS[-size:])
         sums = (F.count("*").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("uses").alias("uses"))
-        tables.append(shorter.agg(*sums).checkpoint())
+        tables.append(_stored(shorter.agg(*sums)))
     counted = lambda i: F.greatest(F.count_if(F.col("n") == i), F.lit(1))
     bounded = lambda off, most: F.least(F.greatest(off, F.lit(0.05)), F.lit(most))
     parts, lower, floor = [], None, None
@@ -119,7 +127,8 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         contexts = table.groupBy(*context).agg(*sums)
         table = table.join(contexts.drop("_low", "_high", "_uses"), context)
         table = table.withColumn("lower", 1 / (F.col("kinds") + 1)) if lower is None else table.join(lower, ["tongue", *characters[1:]])
-        table = table.withColumn("chance", (F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * F.col("lower")).checkpoint()
+        table = table.withColumn("chance", (F.col("n") - F.col("off")) / F.col("total") + F.col("rest") * F.col("lower"))
+        table = _stored(table.select("tongue", *characters, "rest", "lower", "chance", "low", "high", "uses"))
         if lower is None:
             floor = table.groupBy("tongue").agg(F.first(F.log(F.col("rest") * F.col("lower"))).alias("floor"))
         else:
@@ -146,7 +155,7 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         every = part if every is None else every.unionByName(part)
     coded = every.mapInArrow(encode, "code long, value double, low long, high long, uses long").groupBy("code")
     alone = (F.min("low") == F.max("high")).alias("alone")
-    return coded.agg(F.sum("value").alias("value"), alone, F.max("uses").alias("uses")).checkpoint(), floor.checkpoint()
+    return _stored(coded.agg(F.sum("value").alias("value"), alone, F.max("uses").alias("uses"))), _stored(floor)
 
 
 def _frequent(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
