@@ -2,7 +2,7 @@
 
 Hashes of overlapping k-grams are taken along the text; from each window of consecutive
 hashes the smallest is kept, the rightmost if several are. Any run of WINDOW + GRAM - 1
-tokens that two texts of a kind share therefore leaves at least one common hash.
+tokens that two texts share therefore leaves at least one common hash.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GRAM = 5
-WINDOW = 16  # a power of two
-# Shorter texts are fingerprinted by character and more densely, as a few words say too little.
-CHARACTER_TEXT = 400
-CHARACTER_WINDOW = 2
+GRAM = 3
+WINDOW = 8  # a power of two
+# Scripts that don't put spaces between words: each character is a token.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+# Other tokens are runs without white space, cut after 16 characters.
+TOKEN = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,16}}+"
+RANGE_BYTES = 32 << 20
 _PLACES = 2**31 - 1
 
 
@@ -32,25 +34,23 @@ def _hashes(tokens: Column) -> Column:
 def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the winnowed hashes of a text as an array of (hash, position).
 
-    Positions count tokens from 0: words between white space, or characters in texts of
-    up to ``CHARACTER_TEXT``. Null, empty and blank texts have an empty fingerprint."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    by_word = F.length(whole) > CHARACTER_TEXT
-    tokens = F.when(by_word, F.split(whole, r"\s+")).otherwise(F.split(whole, ""))
-    df = df.withColumn("_tokens", F.filter(tokens, lambda t: t != ""))
+    Positions count tokens from 0. Texts of every length have the same tokens and the same
+    window; windows that reach past the start or the end count too, so that a short text
+    keeps several hashes. Null, empty and blank texts have an empty fingerprint."""
+    df = df.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(TOKEN), F.lit(0)))
     df = df.withColumn("_hashes", _hashes(F.col("_tokens")))
+    before = F.array_repeat(F.lit(2**63 - 1), WINDOW - 1)
+    df = df.withColumn("_hashes", F.when(F.size("_hashes") > 0, F.concat(before, "_hashes")).otherwise(F.col("_hashes")))
     # Each pass doubles the window whose smallest hash an entry holds.
-    least, reach = F.col("_hashes"), 1
+    reach = 1
     while reach < WINDOW:
-        wider = F.transform(least, lambda x, i: F.least(x, F.get(least, i + reach)))
-        df = df.withColumn("_hashes", wider if reach < CHARACTER_WINDOW else F.when(by_word, wider).otherwise(least))
+        wider = lambda x, i: F.least(x, F.get(F.col("_hashes"), i + reach))
+        df = df.withColumn("_hashes", F.transform("_hashes", wider))
         reach *= 2
-    windows = F.size("_tokens") - GRAM + 1 - F.when(by_word, WINDOW).otherwise(CHARACTER_WINDOW) + 1
-    df = df.withColumn("_least", F.array_distinct(F.slice("_hashes", F.lit(1), F.greatest(windows, F.lit(1)))))
     unpacked = lambda x: F.struct(
         F.shiftright(x, 31).alias("hash"), (F.lit(_PLACES) - x.bitwiseAND(F.lit(_PLACES))).cast("int").alias("position")
     )
-    return df.withColumn(name, F.transform("_least", unpacked)).drop("_tokens", "_hashes", "_least")
+    return df.withColumn(name, F.transform(F.array_distinct("_hashes"), unpacked)).drop("_tokens", "_hashes")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -62,15 +62,17 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / total)
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str], partitions: int = 256) -> DataFrame:
+def with_next(docs: DataFrame, key: str, columns: list[str], size: Column, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Add ``next_<column>`` from the row that follows by ``key``; the first follows the last.
 
-    Keys are cut into ranges at existing keys. The first row of a range is also given to
+    Keys are cut into ranges of about ``range_bytes`` at existing keys, where ``size`` is a
+    row's bytes. The first row of a range is also given to
     the range before, so each range finds its followers alone and one shuffle does."""
+    first, total = docs.agg(F.min(key), F.sum(size)).first()
+    partitions = max(256, (total or 0) // range_bytes)
     cuts = sorted(set(docs.approxQuantile(key, [i / partitions for i in range(partitions)], 0.2 / partitions)))
     if not cuts:
         return docs.withColumns({f"next_{c}": F.col(c) for c in columns})
-    first = docs.agg(F.min(key)).first()[0]
     cuts = [first, *[int(c) for c in cuts if c > first]]
     edges = F.array(*[F.lit(c).cast("long") for c in cuts])
     here = F.size(F.filter(edges, lambda c: c <= F.col(key)))

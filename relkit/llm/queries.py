@@ -46,13 +46,15 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document, repeats counted."""
+    """How many words the training mix takes from each document, repeats counted, and where
+    in training it is first read."""
     mix = mix_sources(read_table(spark, base_dir, "documents").select("doc_id", "source", "text"))
     return mix.groupBy("doc_id").agg(
         F.first("size").alias("size"),
         F.first("source_size").alias("source_size"),
         F.first("target").alias("target"),
         F.sum("taken").alias("taken"),
+        F.min("position").alias("first_position"),
     )
 
 
@@ -77,7 +79,7 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     ``near_next`` tell how alike the fingerprints of a changed copy and of two unrelated
     neighbours are."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(add_fingerprint(docs, "text", "marks"), "doc_id", ["text", "marks"])
+    docs = with_next(add_fingerprint(docs, "text", "marks"), "doc_id", ["text", "marks"], F.octet_length("text"))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - quarter), F.substr("next_text", F.lit(1), quarter))
