@@ -1,5 +1,5 @@
 """Personal data in text: patterns propose spans, checksums and ranges confirm them,
-and words nearby raise or lower a span's score. Spark expressions only."""
+and words nearby raise a span's score. Spark expressions only."""
 
 from __future__ import annotations
 
@@ -42,6 +42,7 @@ CONTEXT_CHARS = 40
 BASE_SCORE = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "secret": 0.3}
 CONTEXT_BONUS = 0.2
 LEAST_SCORE = 0.5
+BLOCK = 1024
 
 
 def _luhn(digits: Column) -> Column:
@@ -84,34 +85,72 @@ def _confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _spans(kind: str, text: Column, matches: Column, gaps: Column) -> Column:
+def _let(value: Column, body) -> Column:
+    """``body(value)``, with the value worked out once.
+
+    A column that is read inside a lambda may be worked out anew for each entry."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _before(values: Column, combine) -> Column:
+    """For each number of an array, ``combine`` over 0 and all numbers before it.
+
+    The array is cut into about as many blocks as a block has entries. A block starts from
+    the totals of those before it, so no entry reads more than its own block."""
+    step = F.ceil(F.sqrt(F.size(values))).cast("int")
+    blocks = lambda k: F.sequence(F.lit(0), k - 1)
+
+    def within(k, starts):
+        def one(_, i):
+            return F.aggregate(F.slice(values, i - i % k + 1, i % k), F.get(starts, (i / k).cast("int")), combine)
+
+        return F.transform(values, one)
+
+    def blocked(k):
+        total = F.transform(blocks(k), lambda b: F.aggregate(F.slice(values, b * k + 1, k), F.lit(0), combine))
+        starts = _let(total, lambda t: F.transform(blocks(k), lambda b: F.aggregate(F.slice(t, F.lit(1), b), F.lit(0), combine)))
+        return _let(starts, lambda s: within(k, s))
+
+    return F.when(F.size(values) > 0, _let(step, blocked)).otherwise(values)
+
+
+def _cut(text: Column) -> Column:
+    """A text in blocks of ``BLOCK`` characters, so that a place is found without reading up to it."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+
+
+def _piece(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text cut by :func:`_cut`."""
+    first = F.floor(start / BLOCK).cast("int")
+    whole = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1), "")
+    return F.substr(whole, start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
+
+
+def _spans(kind: str, text: Column, blocks: Column, matches: Column) -> Column:
     """The confirmed matches of one kind as (kind, start, end, score), in order.
 
-    ``gaps`` holds the text around the matches; the lengths of both give the places.
-    """
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    The lengths of the matches and of the text between them give the places."""
 
-    def place(state, i):
-        start = state["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(matches, i))
-        kept = F.when(
-            _confirmed(kind, F.get(matches, i)),
-            F.concat(state["found"], F.array(F.struct(start.alias("start"), end.alias("end")))),
-        ).otherwise(state["found"])
-        return F.struct(end.alias("at"), kept.alias("found"))
+    def places(gaps, widths, before):
+        def place(match, i):
+            start = F.get(before, i) + F.get(gaps, i)
+            end = F.get(before, i) + F.get(widths, i)
+            return F.struct(start.alias("start"), end.alias("end"), _confirmed(kind, match).alias("good"))
 
-    first = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-    found = F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), first, place, lambda s: s["found"])
+        return F.filter(F.transform(matches, place), lambda s: s["good"])
 
     def scored(span):
-        begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.substr(text, begin + 1, span["start"] - begin).rlike(CONTEXT[kind])
+        near = _piece(blocks, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"]).rlike(CONTEXT[kind])
         score = F.lit(BASE_SCORE[kind]) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         return F.struct(
             F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
             F.least(score, F.lit(1.0)).alias("score"),
         )
 
+    gaps = F.transform(F.split(text, PATTERNS[kind], -1), lambda g: F.length(g))
+    widths = lambda g: F.transform(matches, lambda m, i: F.length(m) + F.get(g, i))
+    total = lambda g, w: _let(_before(w, lambda x, y: x + y), lambda b: places(g, w, b))
+    found = _let(gaps, lambda g: _let(widths(g), lambda w: total(g, w)))
     return F.transform(found, scored)
 
 
@@ -133,15 +172,16 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         {f"_{k}": F.when(F.contains(text, F.lit(NEEDS[k])), found(k)).otherwise(none) if k in NEEDS else found(k) for k in PATTERNS}
     )
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
+    any_match = F.greatest(*[F.size(f"_{k}") for k in PATTERNS]) > 0
+    out = out.withColumn("_blocks", F.when(any_match, _cut(text)).otherwise(none))
+    found = []
     for kind in PATTERNS:
         matches = F.col(f"_{kind}")
-        spans = F.when(F.size(matches) > 0, _spans(kind, text, matches, F.col(f"_gaps_{kind}"))).otherwise(empty)
+        spans = F.when(F.size(matches) > 0, _let(F.col("_blocks"), lambda b: _spans(kind, text, b, matches))).otherwise(empty)
         if kind not in BASE_KINDS:
             spans = F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)
-        gaps = F.when(F.size(matches) > 0, F.split(text, PATTERNS[kind], -1)).otherwise(none)
-        out = out.withColumn(f"_gaps_{kind}", gaps).withColumn(f"_{kind}", spans)
-    spans = F.concat(*[F.col(f"_{k}") for k in PATTERNS])
-    return out.select(*[F.col("_row")[c].alias(c) for c in docs.columns], spans.alias("pii_spans"))
+        found.append(spans)
+    return out.select(*[F.col("_row")[c].alias(c) for c in docs.columns], F.concat(*found).alias("pii_spans"))
 
 
 def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -156,12 +196,20 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.transform("pii_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
 
-    def cut(state, span):
-        fresh = span["start"] >= state["at"]
-        kept = F.substr(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        piece = F.when(fresh, F.array(kept, F.concat(F.lit("<"), span["kind"], F.lit(">")))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], piece).alias("parts"))
+    # A span is masked from the furthest end before it; one that starts earlier joins the mask there.
+    out = found.withColumn("_spans", ordered)
+
+    def pieces(blocks, at):
+        def piece(span, i):
+            mask = F.concat(_piece(blocks, F.get(at, i), span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= F.get(at, i), mask).otherwise("")
+
+        return F.array_join(F.transform("_spans", piece), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(ordered, start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
-    return found.withColumn(text_column, F.when(F.size("pii_spans") > 0, masked).otherwise(text)).drop("pii_spans")
+    ends = F.transform("_spans", lambda s: s["end"])
+    furthest = _let(ends, lambda e: _before(e, lambda x, y: F.greatest(x, y)))
+    parts = _let(_cut(text), lambda blocks: _let(furthest, lambda at: pieces(blocks, at)))
+    rest = F.substr(text, F.array_max(ends) + 1)
+    masked = F.concat(parts, rest)
+    out = out.withColumn("_masked", F.when(F.size("pii_spans") > 0, masked).otherwise(text))
+    return out.select(*[F.col("_masked" if c == text_column else c).alias(c) for c in docs.columns if c != "pii_spans"])

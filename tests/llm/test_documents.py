@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relkit.llm.components import components
-from relkit.llm.fingerprints import add_fingerprint, likeness, with_next
+from relkit.llm.fingerprints import GRAM, WINDOW, add_fingerprint, likeness, with_next
 from relkit.llm.language import fit_languages, identify_languages, sample_texts
 from relkit.llm.mixing import mix_sources, mixed_documents
 from relkit.llm.packing import SEQUENCE, pack_documents
@@ -119,9 +119,37 @@ def test_fingerprints_equal_for_equal_texts_and_near_for_edited_ones(spark, text
     assert near[8, 9] > 0.7 and near[8, 7] < 0.1 and near[7, 7] == 1.0
 
 
+def test_fingerprints_hold_the_smallest_hash_of_every_window(spark, texts):
+    rows = table(spark, texts[:6] + texts[8:12])
+    hashes = rows.select("doc_id", F.explode_outer(F.expr(r"split(trim(both ' \n\t' from coalesce(text, '')), ' ')")).alias("w"))
+    words = {}
+    for r in hashes.where("w <> ''").collect():
+        words.setdefault(r["doc_id"], []).append(r["w"])
+    grams = {(i, p): w[p : p + GRAM] for i, w in words.items() for p in range(max(1, len(w) - GRAM + 1))}
+    listed = spark.createDataFrame([(i, p, (g + [None] * GRAM)[:GRAM]) for (i, p), g in grams.items()], "i long, p int, g array<string>")
+    hashed = {(r["i"], r["p"]): r["h"] % 2**64 >> 33 for r in listed.select("i", "p", F.xxhash64(*[F.col("g")[k] for k in range(GRAM)]).alias("h")).collect()}
+    got = rows_by_id(add_fingerprint(rows, "text", "marks"))
+    for i, row in got.items():
+        own = [hashed[i, p] for p in range(len(words.get(i, []))) if (i, p) in hashed]
+        windows = [range(max(0, e - WINDOW + 1), min(e + 1, len(own))) for e in range(len(own) + WINDOW - 1)] if own else []
+        want = {min((own[p], -p) for p in w) for w in windows}
+        assert {(m["hash"], -m["position"]) for m in row["marks"]} == want
+
+
+def test_fingerprints_are_near_at_every_length_and_without_spaces(spark):
+    rng = random.Random(2)  # invented words, and random ideographs
+    prose = " ".join("".join(rng.choices("abcdefghil", k=5)) for _ in range(100))
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    pairs = [(prose[:395], prose[:405], 0.9), (prose[:450], prose[:337], 0.7), (signs, signs[:900] + "x" + signs[901:], 0.95), (signs, signs[1:], 0.95)]
+    df = spark.createDataFrame([(*p,) for p in pairs], "a string, b string, least double")
+    df = add_fingerprint(add_fingerprint(df, "a", "x"), "b", "y")
+    for r in df.select("least", likeness(F.col("x"), F.col("y")).alias("near")).collect():
+        assert r["near"] > r["least"]
+
+
 def test_next_row_wraps_around(spark):
     ids = spark.range(0, 500, 7).withColumnRenamed("id", "doc_id")
-    got = {r["doc_id"]: r["next_doc_id"] for r in with_next(ids, "doc_id", ["doc_id"], 8).collect()}
+    got = {r["doc_id"]: r["next_doc_id"] for r in with_next(ids, "doc_id", ["doc_id"], F.lit(1)).collect()}
     order = sorted(got)
     assert got == dict(zip(order, order[1:] + order[:1])) and len(got) == 72
 
@@ -151,6 +179,17 @@ def test_personal_data_kinds_and_masks(spark):
     assert masked[0]["size"] == "clash"
 
 
+def test_many_matches_in_one_text_keep_their_places(spark):
+    # Made-up addresses; every third one is out of range.
+    parts = [f"é {'host' if i % 2 else 'at'} 10.{i % 256}.{i // 256}.{(7, 300, 9)[i % 3]}," for i in range(20_000)]
+    text = "".join(parts)
+    want = [m.span() for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text) if not m[0].endswith(".300")]
+    docs = table(spark, [text])
+    assert [(s["start"], s["end"]) for s in find_personal_data(docs).first()["pii_spans"] if s["kind"] == "ip"] == want
+    masked = mask_personal_data(docs).first()["text"]
+    assert masked == re.sub(r"[0-9]+(?:\.[0-9]+){3}", lambda m: m[0] if m[0].endswith(".300") else "<ip>", text)
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Made up for the test, after published sample numbers.
     numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
@@ -252,7 +291,7 @@ def test_empty_tables_give_empty_results(spark):
     assert pack_documents(none, tokenizer).count() == 0
     assert judge_quality(none.withColumn("trusted", F.lit(True))).count() == 0
     assert identify_languages(none, F.lit(True)).count() == 0
-    assert with_next(none, "doc_id", ["text"]).count() == 0
+    assert with_next(none, "doc_id", ["text"], F.lit(1)).count() == 0
 
 
 def test_digest_of_an_empty_text_is_that_of_no_bytes(spark):
