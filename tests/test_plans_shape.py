@@ -56,3 +56,7 @@ def test_no_cartesian_or_python_udf(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_subtotals_count_patients_without_multiplying_rows(spark):
+    assert "Expand" not in _optimized(clinic.clinic_subtotal_report(spark, data_dir("sf0.001")))
