@@ -64,8 +64,8 @@ class SessionKeeper(StatefulProcessor):
         self.state = handle.getValueState("sessions", schema)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = self.state.get() if self.state.exists() else None
-        version, *lists = stored if stored else (0, [], [], [])
+        # Each call on the state is a message to the JVM, so there is one to read it and one to write it.
+        version, *lists = self.state.get() or (0, [], [], [])
         sessions = Sessions(self.gap, *map(list, lists))
         before = sessions.by_start()
         for row in rows:
@@ -82,6 +82,17 @@ class SessionKeeper(StatefulProcessor):
         pass
 
 
+def sessions(rows: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The sessions of a whole table, worked out at once.
+
+    Times are whole seconds, so a window that closes after the gap and one second keeps rows
+    exactly the gap apart together."""
+    window = F.session_window("created_at", f"{gap_minutes * 60 + 1} seconds")
+    return rows.where("student_id IS NOT NULL").groupBy("student_id", window.alias("_window")).agg(
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"), F.count("*").alias("feedback_count")
+    ).drop("_window")
+
+
 def changed_sessions(stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """The sessions that each batch begins, extends, joins or ends."""
     rows = stream.where("student_id IS NOT NULL AND created_at IS NOT NULL")
