@@ -68,6 +68,16 @@ def chunks(
         first = last
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``limit`` bytes of ``text``, at least a row each.
+
+    What is made of a part can be passed on at once, so neither a task nor its reader ever
+    holds what a whole batch gives."""
+    for batch in batches:
+        for first, _, ends in chunks(batch.column("text"), limit):
+            yield batch.slice(first, len(ends) - 1)
+
+
 def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte run data[start:end], equal for equal runs."""
     sums = np.zeros(len(data) + 1, dtype=_U)

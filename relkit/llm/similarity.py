@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relkit.llm.buffers import LOWER, chunks, mix, run_hashes, words
+from relkit.llm.buffers import LOWER, chunks, in_parts, mix, run_hashes, words
 from relkit.llm.components import components
 from relkit.llm.joins import join_narrow
 
@@ -24,6 +24,7 @@ PERCENT = 80
 MOST_MATCHES = 4
 COUNTERS = 1 << 20  # hashed shingle counts: 4 MB, whatever the input
 SLICES = 64
+PART_BYTES = 1 << 18  # of text at a time; its arrays take some sixty times as much
 VERIFY_COST = 8  # comparing two sets, in reads of a candidate from a list
 
 _U = np.uint64
@@ -59,17 +60,16 @@ def shingle_counts(docs: DataFrame, gram: int) -> np.ndarray:
     """How many documents have a shingle, in ``COUNTERS`` counters that shingles share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            group, size = [], 0
+        total, group, size = np.zeros(COUNTERS, dtype=np.int64), [], 0
+        for batch in in_parts(batches, PART_BYTES):
             for shingles in shingle_sets(batch.column("text"), gram):
                 group.append(shingles >> _U(44))
                 size += len(shingles)
                 if size > COUNTERS:
                     total += np.bincount(np.concatenate(group).astype(np.int64), minlength=COUNTERS)
                     group, size = [], 0
-            if group:
-                total += np.bincount(np.concatenate(group).astype(np.int64), minlength=COUNTERS)
+        if group:
+            total += np.bincount(np.concatenate(group).astype(np.int64), minlength=COUNTERS)
         parts = [part.tobytes() for part in total.astype(np.float32).reshape(SLICES, -1)]
         yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array(parts)], ["part", "counts"])
 
@@ -106,7 +106,7 @@ def _prefixes(docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
         return best, shingles[order[: len(shingles) - overlap + best]]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, PART_BYTES):
             sizes, keys, matches, prefixes = [], [], [], []
             for shingles in shingle_sets(batch.column("text"), gram):
                 need, first = prefix(shingles) if len(shingles) else (0, shingles)
@@ -123,16 +123,18 @@ def _prefixes(docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(describe, schema)
 
 
+def whole_sets(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
+    """``id`` and ``shingles`` of each text, a part of a batch at a time: together they outweigh the texts."""
+    for batch in in_parts(batches, PART_BYTES):
+        found = [s.astype(np.int64) for s in shingle_sets(batch.column("text"), gram)]
+        yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+
 def _linked(pairs: DataFrame, single: DataFrame, docs: DataFrame, key: str, gram: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are alike enough.
 
     Whole sets are only made for pairs that share as much of their prefixes as both ask for."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.astype(np.int64) for s in shingle_sets(batch.column("text"), gram)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
-
     def members(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
 
@@ -141,7 +143,7 @@ def _linked(pairs: DataFrame, single: DataFrame, docs: DataFrame, key: str, gram
     both = pairs.join(prefixes.toDF("a", "_need_a", "_a"), "a").join(prefixes.toDF("b", "_need_b", "_b"), "b")
     pairs = both.where(F.size(F.array_intersect("_a", "_b")) >= F.least("_need_a", "_need_b")).select("a", "b").checkpoint()
     texts = join_narrow(docs.select(F.col(key).cast("long").alias("id"), "text"), members(pairs), "id", "left_semi")
-    shingles = texts.mapInArrow(sets, "id long, shingles array<long>").checkpoint()
+    shingles = texts.mapInArrow(lambda batches: whole_sets(batches, gram), "id long, shingles array<long>").checkpoint()
     both = pairs.join(shingles.toDF("a", "_a"), "a").join(shingles.toDF("b", "_b"), "b")
     shared, total = F.size(F.array_intersect("_a", "_b")), F.size("_a") + F.size("_b")
     return both.where((100 + percent) * shared >= percent * total).select("a", "b")

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from relkit.llm.packing import SEQUENCE, pack_documents
 from relkit.llm.perplexity import judge_quality
 from relkit.llm.personal_data import find_personal_data, mask_personal_data
 from relkit.llm.repeats import remove_repeats
-from relkit.llm.similarity import link_similar
+from relkit.llm.similarity import PART_BYTES, link_similar, shingle_sets, whole_sets
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 
@@ -55,6 +56,17 @@ def rows_by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+def test_shingle_sets_leave_a_task_in_parts():
+    """Made-up texts, one of them null and one longer than a part."""
+    texts = [" ".join(f"w{i * j}" for j in range(300)) for i in range(1000)] + [None, "long " * PART_BYTES]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    parts = list(whole_sets(iter([batch]), 5))
+    assert max(part.nbytes for part in parts) < 8 * PART_BYTES < sum(part.nbytes for part in parts)
+    got = pa.Table.from_batches(parts)
+    assert got["id"].to_pylist() == list(range(len(texts)))
+    assert got["shingles"].to_pylist() == [s.astype(np.int64).tolist() for s in shingle_sets(batch.column("text"), 5)]
+
+
 @pytest.mark.parametrize("gram,percent", [(4, 85), (5, 80)])
 def test_similar_documents_match_all_pairs(spark, texts, gram, percent):
     sets, root = [], list(range(len(texts)))
