@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relkit.llm.buffers import chunks, mix
-from relkit.sources.storage import fresh_dir
+from relkit.sources.storage import fresh_dir, shuffles_freed
 
 ORDER = 5
 FREQUENT_BITS = 22  # places for n-grams that every task holds: 48 MB, whatever the input
@@ -246,9 +246,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     docs = docs.select(key, "lang", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("trusted", F.lit(False)).alias("trusted"))
     docs = docs.withColumns({"row": F.xxhash64(key, "lang", "trusted", "text"), "tongue": F.xxhash64("lang")})
-    values, floor = kneser_ney(count_grams(docs.where("trusted")))
-    scored = docs.drop("text").join(_add_up(docs, values), "row").join(F.broadcast(floor), "tongue", "left")
-    scored = scored.withColumn("log_chance", F.col("over_floor") + F.col("floor") * (F.col("chars") + 1)).checkpoint()
+    with shuffles_freed(docs.sparkSession):
+        values, floor = kneser_ney(count_grams(docs.where("trusted")))
+        scored = docs.drop("text").join(_add_up(docs, values), "row").join(F.broadcast(floor), "tongue", "left")
+        scored = scored.withColumn("log_chance", F.col("over_floor") + F.col("floor") * (F.col("chars") + 1)).checkpoint()
 
     means = scored.groupBy("tongue").agg((F.sum("log_chance") / F.sum("chars")).alias("_mean"))
     drawn = F.exp(-(F.col("log_chance") + PRIOR_CHARS * F.col("_mean")) / (F.col("chars") + PRIOR_CHARS))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -85,6 +86,21 @@ def test_similar_documents_match_all_pairs(spark, texts, gram, percent):
     }
 
 
+@pytest.mark.parametrize("job", [link_similar, judge_quality])
+def test_shuffle_files_go_while_a_job_of_many_actions_runs(spark, texts, job):
+    def shuffled():
+        blocks = spark._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+        return set(re.findall(r"shuffle_(\d+)_", blocks))
+
+    docs, before = table(spark, texts).withColumn("trusted", F.lit(True)).localCheckpoint(), shuffled()
+    found = job(docs)
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:  # files are removed in the background
+        time.sleep(0.2)
+    assert not left
+    assert found.count() == found.count() == len(texts)
+
+
 def test_components_of_a_path_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(200, 201), (201, 202), (202, 200)]
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
